@@ -14,7 +14,16 @@ from myolake.schemas import CRM_CUSTOMERS
 # empty field (null). It is mapped back to '' right after the read.
 _EMPTY_MARKER = "\u0000<empty>\u0000"
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Spark's CSV writer trims white space around values unless told not to; text must survive as is.
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -22,17 +22,18 @@ DOC_SCHEMA = (
     "has_data boolean, message string"
 )
 
+# The reader's value for a missing or null field.
 DEFAULTS = {
-    "user_id": F.lit(0).cast("bigint"),
-    "username": F.lit(""),
-    "email": F.lit(""),
-    "total_sessions": F.lit(0).cast("bigint"),
-    "total_signals": F.lit(0).cast("bigint"),
-    "total_usage_time": F.lit(0.0).cast("double"),
-    "average_session_time": F.lit(0.0).cast("double"),
-    "muscle_groups": F.lit(""),
-    "average_accuracy": F.lit(0.0).cast("double"),
-    "has_data": F.lit(False),
+    "user_id": (0, "bigint"),
+    "username": ("", "string"),
+    "email": ("", "string"),
+    "total_sessions": (0, "bigint"),
+    "total_signals": (0, "bigint"),
+    "total_usage_time": (0.0, "double"),
+    "average_session_time": (0.0, "double"),
+    "muscle_groups": ("", "string"),
+    "average_accuracy": (0.0, "double"),
+    "has_data": (False, "boolean"),
 }
 
 
@@ -61,7 +62,8 @@ def import_reports(objects: DataFrame, as_of: Column, keep: tuple = ()) -> DataF
         elif name == "message":
             cols.append(doc[name].alias(name))
         else:
-            cols.append(F.coalesce(doc[name], DEFAULTS[name]).alias(name))
+            value, dtype = DEFAULTS[name]
+            cols.append(F.coalesce(doc[name], F.lit(value).cast(dtype)).alias(name))
     return parsed.select("object_name", *keep, *cols)
 
 

@@ -59,72 +59,79 @@ def _signed_from_hex(h: Column) -> Column:
     )
 
 
-def _connect_decimal(raw: Column) -> Column:
-    """Decimal from ``{scale, value}`` where value is base64 of the unscaled integer."""
-    parsed = F.from_json(raw, CONNECT_DECIMAL_SCHEMA)
-    unscaled_bytes = F.try_to_binary(parsed["value"], F.lit("base64"))
-    unscaled = _signed_from_hex(F.hex(unscaled_bytes))
-    scientific = F.concat(unscaled, F.lit("E"), (-parsed["scale"]).cast("string"))
-    return F.when(
-        parsed["scale"].isNotNull() & (F.length(unscaled_bytes) > 0), try_cast(scientific, "decimal(38,18)")
-    )
-
-
-def decode_age(raw: Column) -> tuple[Column, Column]:
-    """(age, valid): ``raw`` is the age's JSON text as ``from_json`` gives it for a string field.
-
-    Null or missing is 0.00. A number, numeric text or a ``{scale, value}`` pair is rounded half
-    away from zero to two places; any other form, or a value beyond decimal(5,2), is invalid.
-    """
-    text = F.trim(raw)
-    exact = (
-        F.when(text.startswith("{"), _connect_decimal(text))
-        .when(text.rlike(NUMERIC_TEXT), try_cast(text, "decimal(38,18)"))
-    )
-    age = try_cast(F.round(exact, 2), "decimal(5,2)")
-    value = F.when(raw.isNull(), F.lit(0).cast("decimal(5,2)")).otherwise(age)
-    return value, value.isNotNull()
+def _barrier(df: DataFrame) -> DataFrame:
+    """Pass rows through a generator so that later filters are not pushed below the parsing
+    projections (pushing would inline, and so repeat, every JSON parse into the filter)."""
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     """Decode every message: the typed version columns plus ``reject_reason`` (null when decoded)
-    and ``is_tombstone``. Tombstones are neither versions nor rejects."""
+    and ``is_tombstone``. Tombstones are neither versions nor rejects.
+
+    Each stage parses one JSON level once and later stages refer to its columns, so the
+    optimizer keeps one parse per value.
+    """
     value = F.col("value")
-    keys = F.json_object_keys(value)
-    envelope = F.from_json(value, ENVELOPE_SCHEMA)
+    envelope = customer_msgs.select(
+        "kafka_partition",
+        "kafka_offset",
+        "value",
+        F.json_object_keys(value).alias("_keys"),
+        F.from_json(value, ENVELOPE_SCHEMA).alias("_env"),
+    )
     is_envelope = F.coalesce(
-        F.array_contains(keys, "before") | F.array_contains(keys, "after"), F.lit(False)
+        F.array_contains("_keys", "before") | F.array_contains("_keys", "after"), F.lit(False)
     )
-    envelope_delete = F.coalesce(envelope["op"] == "d", F.lit(False))
-    image_text = F.when(
-        is_envelope, F.when(envelope_delete, envelope["before"]).otherwise(envelope["after"])
-    ).otherwise(value)
-
-    staged = customer_msgs.select(
+    envelope_delete = F.coalesce(F.col("_env.op") == "d", F.lit(False))
+    image = envelope.select(
         "kafka_partition",
         "kafka_offset",
         "value",
-        keys.isNotNull().alias("_is_object"),
+        F.col("_keys").isNotNull().alias("_is_object"),
         is_envelope.alias("_is_envelope"),
         envelope_delete.alias("_envelope_delete"),
-        F.from_json(image_text, IMAGE_SCHEMA).alias("_img"),
+        F.from_json(
+            F.when(is_envelope, F.when(envelope_delete, F.col("_env.before")).otherwise(F.col("_env.after"))).otherwise(
+                value
+            ),
+            IMAGE_SCHEMA,
+        ).alias("_img"),
     )
-    img = F.col("_img")
-    age, age_ok = decode_age(img["age"])
-    flat_delete = F.coalesce(img["op"] == "d", F.lit(False)) | F.coalesce(
-        img["__deleted"] == "true", F.lit(False)
+    age_text = F.trim(F.col("_img.age"))
+    with_age = image.select(
+        "*",
+        age_text.alias("_age_text"),
+        F.when(age_text.startswith("{"), F.from_json(age_text, CONNECT_DECIMAL_SCHEMA)).alias("_connect"),
     )
+    unscaled_bytes = F.try_to_binary(F.col("_connect.value"), F.lit("base64"))
+    with_bytes = with_age.select("*", F.hex(unscaled_bytes).alias("_hex"))
+    scientific = F.concat(_signed_from_hex(F.col("_hex")), F.lit("E"), (-F.col("_connect.scale")).cast("string"))
+    exact = (
+        F.when(
+            F.col("_connect").isNotNull(),
+            F.when(
+                F.col("_connect.scale").isNotNull() & (F.length("_hex") > 0), try_cast(scientific, "decimal(38,18)")
+            ),
+        )
+        .when(F.col("_age_text").rlike(NUMERIC_TEXT), try_cast(F.col("_age_text"), "decimal(38,18)"))
+    )
+    with_exact = with_bytes.select("*", try_cast(F.round(exact, 2), "decimal(5,2)").alias("_age_value"))
+
+    img = F.col("_img")
+    age = F.when(img["age"].isNull(), F.lit(0).cast("decimal(5,2)")).otherwise(F.col("_age_value"))
+    flat_delete = F.coalesce(img["op"] == "d", F.lit(False)) | F.coalesce(img["__deleted"] == "true", F.lit(False))
     deleted = F.when(F.col("_is_envelope"), F.col("_envelope_delete")).otherwise(flat_delete)
     id_ok = F.coalesce(img["id"] > 0, F.lit(False))
     reason = (
         F.when(F.col("value").isNull(), F.lit(None))
         .when(~F.col("_is_object"), F.lit("not a JSON object"))
         .when(~id_ok, F.lit("image without a positive integer id"))
-        .when(~age_ok, F.lit("age is not a number or does not fit decimal(5,2)"))
+        .when(age.isNull(), F.lit("age is not a number or does not fit decimal(5,2)"))
     )
-    return staged.select(
+    classified = with_exact.select(
         "kafka_partition",
-        F.col("kafka_offset"),
+        "kafka_offset",
         "value",
         F.col("value").isNull().alias("is_tombstone"),
         reason.alias("reject_reason"),
@@ -136,6 +143,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         as_of.alias("updated_at"),
         F.col("kafka_offset").alias("seq"),
     )
+    return _barrier(classified)
 
 
 def decoded_versions(classified: DataFrame) -> DataFrame:

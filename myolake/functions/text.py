@@ -15,9 +15,16 @@ WHITE_SPACE_CLASS = (
 )
 
 
+# The same characters, listed for ``trim``.
+WHITE_SPACE_CHARS = (
+    "".join(map(chr, range(0x09, 0x0E))) + "\u0020\u0085\u00a0\u1680"
+    + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def empty_if_null(c: Column) -> Column:

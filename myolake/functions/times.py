@@ -46,9 +46,21 @@ def parse_signal_time(c: Column, keep_fraction: bool = True) -> Column:
 
     White space is trimmed; anything but ``yyyy-M-d H:m:s[.f{1,6}]`` naming a real calendar time
     (so empty text, ``NaT``, ``null``, ``T`` forms, ``Z``, offsets and dates alone) is null.
+    Once the text matches, its digit runs are exactly the fields, so one extraction yields all.
     """
     text = strip_space(c)
-    return _assemble(text, SIGNAL_TIME_PATTERN, 8 if keep_fraction else None)
+    fields = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+    def field(i):
+        return F.get(fields, i).cast("int")
+
+    seconds = field(5).cast("decimal(8,6)")
+    if keep_fraction:
+        frac = F.substring(F.concat(F.coalesce(F.get(fields, 6), F.lit("")), F.lit("000000")), 1, 6)
+        seconds = F.concat(F.get(fields, 5), F.lit("."), frac).cast("decimal(8,6)")
+    made = F.try_make_timestamp_ntz(field(0), field(1), field(2), field(3), field(4), seconds)
+    # make_timestamp rolls second 60 into the next minute; a real clock never shows it.
+    return F.when(text.rlike(SIGNAL_TIME_PATTERN), F.when(field(5) < 60, made))
 
 
 def parse_report_time(c: Column, as_of: Column) -> Column:

@@ -21,13 +21,9 @@ from myolake.plans.tables_io import append_daily_reports, clustered_write
 from myolake.schemas import EMG_READINGS, REPORT_COLUMNS
 from myolake.session import run_folder
 from myolake.sources import csv_io
-from myolake.sources.report_docs import (
-    ReportStore,
-    import_reports,
-    report_objects,
-)
+from myolake.sources.report_docs import ReportStore, import_reports, report_objects, unreadable_objects
 from myolake.sources.tables import Tables
-from myolake.streaming import cdc_dimension, enrich
+from myolake.streaming import cdc_dimension, enrich, topic_filter
 from myolake.streaming import user_summary as summary_stream
 
 TELEMETRY_ORDER = ["user_id", "prosthesis_type", "signal_time"]
@@ -47,8 +43,14 @@ def _classified(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
 
 
 def cdc_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer-topic messages, each (partition, offset) once, tombstones kept."""
-    return cdc.customer_messages(Tables(spark, tables_dir).crm_cdc_messages)
+    """Customer-topic messages, each (partition, offset) once, tombstones kept: the streaming
+    subscription run over the whole log, read back from its delivered table."""
+    tables = Tables(spark, tables_dir)
+    root = run_folder(spark, "topic-filter")
+    topic_filter.run_topic_filter(
+        spark, cdc_dimension.message_stream(spark, *_src(tables, "crm_cdc_messages")), root
+    ).awaitTermination()
+    return topic_filter.read_delivered(spark, root)
 
 
 def cdc_decode_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -235,20 +237,28 @@ def report_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_docs_import(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Typed reports of every readable stored document; the unreadable ones are listed in the
+    run folder's ``unreadable`` table."""
+    docs = Tables(spark, tables_dir).stored_report_docs
+    unreadable_objects(docs).write.parquet(f"{run_folder(spark, 'report-import')}/unreadable")
+    return import_reports(docs, as_of_literal(as_of))
+
+
+def _imported(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
     return import_reports(Tables(spark, tables_dir).stored_report_docs, as_of_literal(as_of))
 
 
 def report_times_to_iso(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return rep.times_to_iso(report_docs_import(spark, tables_dir, as_of))
+    return rep.times_to_iso(_imported(spark, tables_dir, as_of))
 
 
 def report_display_labels(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return rep.display_labels(report_docs_import(spark, tables_dir, as_of))
+    return rep.display_labels(_imported(spark, tables_dir, as_of))
 
 
 def report_docs_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Imported reports written back as whole documents, then read by the import rules."""
-    reports = report_docs_import(spark, tables_dir, as_of)
+    reports = _imported(spark, tables_dir, as_of)
     store = ReportStore(spark, run_folder(spark, "report-docs"))
     store.write(report_objects(reports, rep.DEFAULT_BUCKET, as_of_literal(as_of), name=F.col("object_name")))
     return import_reports(store.objects(), as_of_literal(as_of))

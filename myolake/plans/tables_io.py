@@ -1,17 +1,23 @@
 """Writers for stored tables: the daily report table, clustered layouts and the audit of counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from myolake.schemas import DAILY_COLUMNS, DAILY_USAGE_REPORTS
 
 
-def clustered_write(df: DataFrame, keys: list[str], path: str, mode: str = "errorifexists") -> None:
+def clustered_write(
+    df: DataFrame, keys: list[str], path: str, mode: str = "errorifexists", num_files: int | None = None
+) -> None:
     """Store ``df`` ordered by ``keys``: range-partitioned so files hold ascending, non-overlapping
     key ranges, and sorted within each file. Parquet min/max statistics then let readers skip
     files by key. Range bounds are sampled over all keys, so one very hot user is spread over
-    several files by its later keys instead of landing in one task."""
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).parquet(path)
+    several files by its later keys instead of landing in one task. Without ``num_files``,
+    adaptive execution sizes the files (adjacent ranges are merged, so order is kept)."""
+    ranged = df.repartitionByRange(num_files, *keys) if num_files else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode(mode).parquet(path)
 
 
 def append_daily_reports(spark: SparkSession, batch: DataFrame, path: str, as_of: Column) -> DataFrame:
@@ -32,13 +38,15 @@ ROW_COUNT_SCHEMA = StructType(
 )
 
 
-def table_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Row count of each named Parquet table; a missing or unreadable table gives an error text
-    instead of failing the audit. Each count is one distributed job; only counts reach the driver."""
+def table_row_counts(spark: SparkSession, tables: dict[str, "str | Callable[[], DataFrame]"]) -> DataFrame:
+    """Row count of each named table, given as a Parquet path or a function that reads it; a
+    missing or unreadable table gives an error text instead of failing the audit. Each count is
+    one distributed job; only counts reach the driver."""
     rows = []
-    for name, path in tables.items():
+    for name, source in tables.items():
         try:
-            rows.append((name, spark.read.parquet(path).count(), None))
+            table = source() if callable(source) else spark.read.parquet(source)
+            rows.append((name, table.count(), None))
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
             rows.append((name, None, message[:500] or type(exc).__name__))

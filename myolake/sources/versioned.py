@@ -7,7 +7,7 @@ leaves the previous version readable, and a rerun of version ``n`` rewrites only
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _LOG_SCHEMA = "version bigint, path string"
 
@@ -57,3 +57,60 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(path)
         self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return path
+
+
+class IncrementalTable:
+    """A table kept as a compacted snapshot plus a log of per-batch increments.
+
+    ``append(df, batch_id)`` writes only the batch's increment (``<root>/log/batch=<id>``,
+    overwritten on replay, so a replayed batch changes nothing). Every ``compact_every`` batches
+    the increments are folded into a new snapshot version. A reader merges the newest snapshot
+    with the increments after it. ``merge(base, increments)`` must give the table from a base
+    and later increments, and must be idempotent for a repeated increment.
+    Cost per batch is the batch's size, not the table's.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, merge, compact_every: int = 10):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
+
+    @property
+    def log_root(self) -> str:
+        return f"{self.root}/log"
+
+    def _increments(self, after: int, upto: int | None) -> DataFrame | None:
+        with_batch = StructType(self.schema.fields + [StructField("batch", LongType(), True)])
+        try:
+            log = self.spark.read.schema(with_batch).parquet(self.log_root)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+        log = log.where(F.col("batch") > after)
+        if upto is not None:
+            log = log.where(F.col("batch") <= upto)
+        return log.drop("batch")
+
+    def _state(self, upto: int | None, snapshot_before: int | None) -> DataFrame:
+        found = self.snapshots.latest(snapshot_before)
+        if found is None:
+            base, version = self.spark.createDataFrame([], self.schema), -1
+        else:
+            base, version = self.spark.read.schema(self.schema).parquet(found[1]), found[0]
+        increments = self._increments(version, upto)
+        return base if increments is None else self.merge(base, increments)
+
+    def read(self) -> DataFrame:
+        return self._state(None, None)
+
+    def append(self, increment: DataFrame, batch_id: int) -> None:
+        increment.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.log_root}/batch={batch_id}"
+        )
+        if (batch_id + 1) % self.compact_every == 0:
+            compacted = self._state(batch_id, batch_id)
+            self.snapshots.write(compacted, batch_id)

@@ -1,13 +1,11 @@
 """Streaming job: the CRM change topic -> the latest-version customer dimension.
 
 Each micro-batch keeps only customer-topic messages, decodes them, quarantines the ones that do
-not decode, and upserts the versions into the dimension by writing the next snapshot version
-(``VersionedTable``). Batch ``n`` always starts from the newest snapshot below ``n``, so a
-replayed batch rewrites the same snapshot and a message delivered twice changes nothing. Offsets
+not decode, and upserts the versions into the dimension (``IncrementalTable``): the batch's
+versions are written as its increment, and every few batches the increments are compacted into
+a new snapshot, so a batch costs its own size, not the dimension's. The newest version per id
+wins by log position, so a replayed batch or a message delivered twice changes nothing. Offsets
 are tracked by the query's checkpoint, so a restart resumes without loss or double application.
-
-Writing whole snapshots costs one pass over the dimension per batch: the dimension is
-customer-sized, far smaller than the telemetry, and batches can be made as large as wanted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +14,25 @@ from pyspark.sql import functions as F
 from myolake.functions.times import as_of_literal
 from myolake.operators import cdc
 from myolake.schemas import CRM_CDC_MESSAGES, DIM_SNAPSHOT
-from myolake.sources.versioned import VersionedTable
+from myolake.sources.versioned import IncrementalTable
 
 
 class CustomerDimensionSink:
     """``foreachBatch`` body that upserts one micro-batch of messages into the dimension."""
 
-    def __init__(self, spark: SparkSession, state_root: str, as_of: str, topic: str = cdc.CUSTOMERS_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_root: str,
+        as_of: str,
+        topic: str = cdc.CUSTOMERS_TOPIC,
+        compact_every: int = 10,
+    ):
         self.spark = spark
         self.root = state_root.rstrip("/")
         self.as_of = as_of
         self.topic = topic
-        self.snapshots = VersionedTable(spark, f"{self.root}/dimension")
+        self.dimension = dimension_table(spark, self.root, compact_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = cdc.classify_changes(cdc.customer_messages(batch, self.topic), as_of_literal(self.as_of))
@@ -36,17 +41,17 @@ class CustomerDimensionSink:
             cdc.rejected_messages(classified).write.mode("overwrite").parquet(
                 f"{self.root}/rejects/batch={batch_id:012d}"
             )
-            versions = cdc.decoded_versions(classified)
-            if versions.isEmpty():
-                return
-            previous = self.snapshots.read(DIM_SNAPSHOT, before=batch_id)
-            if previous is None:
-                previous = self.spark.createDataFrame([], DIM_SNAPSHOT)
-            self.snapshots.write(cdc.merge_snapshot(previous, versions), batch_id)
+            self.dimension.append(cdc.latest_versions(cdc.decoded_versions(classified)), batch_id)
         finally:
             classified.unpersist()
 
 
+def dimension_table(spark: SparkSession, state_root: str, compact_every: int = 10) -> IncrementalTable:
+    return IncrementalTable(
+        spark, f"{state_root.rstrip('/')}/dimension", DIM_SNAPSHOT, cdc.merge_snapshot, compact_every
+    )
+
+
 def message_stream(
     spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
@@ -99,11 +104,8 @@ def run_customer_dimension(
 
 
 def read_dimension(spark: SparkSession, state_root: str) -> DataFrame:
-    """The dimension as the newest committed snapshot has it (empty before the first batch)."""
-    snap = VersionedTable(spark, f"{state_root.rstrip('/')}/dimension").read(DIM_SNAPSHOT)
-    if snap is None:
-        snap = spark.createDataFrame([], DIM_SNAPSHOT)
-    return cdc.published(snap)
+    """The dimension as committed so far: newest snapshot merged with the later increments."""
+    return cdc.published(dimension_table(spark, state_root).read())
 
 
 def read_rejects(spark: SparkSession, state_root: str) -> DataFrame:

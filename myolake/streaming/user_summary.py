@@ -2,20 +2,21 @@
 
 The stream keeps mergeable (user, muscle) partials — counts, sums and maxima — as Structured
 Streaming state (``groupBy`` without a watermark, kept for ever, as the summary is lifetime).
-Each micro-batch emits the partials it changed (update mode) and upserts them into a versioned
-partial table; batch ``n`` starts from the newest version below ``n``, so a replayed batch
-rewrites the same version. The summary is finished when read: partials are rolled up per user
+Each micro-batch emits the partials it changed (update mode, so each row is the key's cumulative
+state) and appends them as its increment of an ``IncrementalTable``; the newest emitted row per
+key wins, so a replayed batch changes nothing, and a batch costs its own size. The summary is finished when read: partials are rolled up per user
 and joined to the live customer dimension as it stands then, so a signal that arrived before its
 customer counts once the customer exists, and a customer deleted later drops out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from myolake.operators import telemetry as tel
 from myolake.plans.summary import summary_from_partials
 from myolake.schemas import EMG_READINGS
-from myolake.sources.versioned import VersionedTable
+from myolake.sources.versioned import IncrementalTable
 
 PARTIALS = StructType(
     [
@@ -29,6 +30,24 @@ PARTIALS = StructType(
         StructField("last_signal_time", TimestampNTZType(), True),
     ]
 )
+# Stored partial rows also carry the batch that emitted them: the newest row of a key wins.
+STORED_PARTIALS = StructType(PARTIALS.fields + [StructField("state_batch", LongType(), True)])
+
+
+def _newest_partials(base: DataFrame, increments: DataFrame) -> DataFrame:
+    cols = STORED_PARTIALS.fieldNames()
+    rows = base.select(*cols).unionByName(increments.select(*cols))
+    payload = [c for c in cols if c not in ("user_id", "muscle_group")]
+    newest = F.max_by(F.struct(*payload), F.col("state_batch"))
+    return rows.groupBy("user_id", "muscle_group").agg(newest.alias("_p")).select(
+        "user_id", "muscle_group", *[F.col(f"_p.{c}").alias(c) for c in payload]
+    )
+
+
+def partials_table(spark: SparkSession, state_root: str, compact_every: int = 10) -> IncrementalTable:
+    return IncrementalTable(
+        spark, f"{state_root.rstrip('/')}/partials", STORED_PARTIALS, _newest_partials, compact_every
+    )
 
 
 def telemetry_stream(
@@ -47,21 +66,11 @@ def telemetry_stream(
 class PartialsSink:
     """``foreachBatch`` body: upsert the changed (user, muscle) partials into the next version."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, f"{state_root.rstrip('/')}/partials")
+    def __init__(self, spark: SparkSession, state_root: str, compact_every: int = 10):
+        self.table = partials_table(spark, state_root, compact_every)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        if changed.isEmpty():
-            return
-        previous = self.table.read(PARTIALS, before=batch_id)
-        changed = changed.select(*PARTIALS.fieldNames())
-        if previous is None:
-            merged = changed
-        else:
-            kept = previous.join(changed.select("user_id", "muscle_group"), ["user_id", "muscle_group"], "left_anti")
-            merged = kept.unionByName(changed)
-        self.table.write(merged, batch_id)
+        self.table.append(changed.select(*PARTIALS.fieldNames(), F.lit(batch_id).cast("bigint").alias("state_batch")), batch_id)
 
 
 def run_partials(spark: SparkSession, telemetry: DataFrame, state_root: str, available_now: bool = True):
@@ -78,8 +87,7 @@ def run_partials(spark: SparkSession, telemetry: DataFrame, state_root: str, ava
 
 
 def read_partials(spark: SparkSession, state_root: str) -> DataFrame:
-    found = VersionedTable(spark, f"{state_root.rstrip('/')}/partials").read(PARTIALS)
-    return found if found is not None else spark.createDataFrame([], PARTIALS)
+    return partials_table(spark, state_root).read().select(*PARTIALS.fieldNames())
 
 
 def read_summary(spark: SparkSession, state_root: str, live_dim: DataFrame) -> DataFrame:

@@ -103,3 +103,28 @@ def test_hot_user_results_are_exact(spark):
     ) + "}"
     assert hist[1] == expected
     assert len(got) == pdf.user_id.nunique()
+
+
+def test_clustered_files_hold_disjoint_ascending_ranges(spark, tables_sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from myolake.plans.tables_io import clustered_write
+    from myolake.sources.tables import read_table
+
+    readings = read_table(spark, tables_sf001, "emg_readings")
+    path = str(tmp_path / "clustered")
+    clustered_write(readings, ["user_id", "prosthesis_type", "signal_time"], path, num_files=8)
+    back = spark.read.parquet(path)
+    assert back.count() == readings.count()
+    key = F.struct("user_id", "prosthesis_type", "signal_time")
+    ranges = sorted(
+        (r["lo"], r["hi"])
+        for r in back.groupBy(F.input_file_name().alias("f")).agg(F.min(key).alias("lo"), F.max(key).alias("hi")).collect()
+    )
+    assert len(ranges) > 1
+
+    def order(k):
+        return (k["user_id"], k["prosthesis_type"], k["signal_time"] is not None, k["signal_time"] or dt.datetime.min)
+
+    for (lo1, hi1), (lo2, _) in zip(ranges, ranges[1:]):
+        assert order(hi1) <= order(lo2)

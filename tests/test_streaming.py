@@ -146,3 +146,56 @@ def test_decoded_versions_split_anywhere_merge_to_the_same_dimension(spark, tabl
         merged = cdc.published(cdc.merge_snapshot(prev, versions.where(f"seq >= {k}")))
         assert diff(spark_rows(merged), whole) == ([], []), k
     versions.unpersist()
+
+
+def test_compaction_and_replays_keep_the_dimension(spark, tables_odd, tmp_path):
+    messages = read_table(spark, tables_odd, "crm_cdc_messages")
+    bounds = [0, 200, 400, 700, 1000, 10**9]
+    batches = [messages.where(f"kafka_offset >= {lo} AND kafka_offset < {hi}") for lo, hi in zip(bounds, bounds[1:])]
+    state = str(tmp_path / "state")
+    sink = cdc_dimension.CustomerDimensionSink(spark, state, AS_OF, compact_every=2)
+    for i, b in enumerate(batches):
+        sink(b, i)
+    sink(batches[3], 3)
+    sink(batches[2], 2)
+    got = spark_rows(cdc_dimension.read_dimension(spark, state))
+    want = spark_rows(table_jobs.dim_latest_version(spark, tables_odd, AS_OF))
+    assert len(got) == len(want) and diff(got, want) == ([], [])
+    snapshots = cdc_dimension.dimension_table(spark, state).snapshots.latest()
+    assert snapshots is not None and snapshots[0] == 3
+
+
+def test_summary_partials_compact(spark, tables_odd, tmp_path):
+    from myolake.operators import telemetry as tel
+
+    readings = read_table(spark, tables_odd, "emg_readings")
+    state = str(tmp_path / "state")
+    sink = summary_stream.PartialsSink(spark, state, compact_every=2)
+    a, b, c = readings.randomSplit([0.3, 0.3, 0.4], seed=3)
+    sink(tel.muscle_partials(a), 0)
+    sink(tel.muscle_partials(a.unionByName(b)), 1)
+    sink(tel.muscle_partials(a.unionByName(b).unionByName(c)), 2)
+    sink(tel.muscle_partials(a.unionByName(b)), 1)
+    got = spark_rows(summary_stream.read_partials(spark, state))
+    want = spark_rows(tel.muscle_partials(readings))
+    assert len(got) == len(want) and diff(got, want) == ([], [])
+
+
+def test_topic_filter_delivers_each_message_once(spark, tables_odd, tmp_path):
+    from myolake.streaming import topic_filter
+
+    source = tmp_path / "messages"
+    source.mkdir()
+    files = _split_table(tables_odd, "crm_cdc_messages", source, 4)
+    root = str(tmp_path / "topic")
+    _write(files[:2])
+    topic_filter.run_topic_filter(spark, cdc_dimension.message_stream(spark, str(source), 1), root).awaitTermination()
+    _write(files[2:])
+    topic_filter.run_topic_filter(spark, cdc_dimension.message_stream(spark, str(source), 1), root).awaitTermination()
+    sink = topic_filter.DeliveredMessagesSink(spark, root)
+    sink(read_table(spark, tables_odd, "crm_cdc_messages"), 4)
+    got = spark_rows(topic_filter.read_delivered(spark, root))
+    want = spark_rows(cdc.customer_messages(read_table(spark, tables_odd, "crm_cdc_messages")))
+    assert len(got) == len(want) and diff(got, want) == ([], [])
+    offsets = topic_filter.consumed_offsets(spark, root).collect()
+    assert sum(r["messages"] for r in offsets) == len(want)

@@ -126,6 +126,11 @@ def assemble_reports(
     )
 
 
+def reports_with_data(reports: DataFrame) -> DataFrame:
+    """Only reports with data are stored or linked."""
+    return reports.where(F.col("has_data"))
+
+
 def object_name(user_id: Column) -> Column:
     """Name of a user's stored report object: ``report_<id>.json`` with the id in plain decimal."""
     return F.concat(F.lit("report_"), user_id.cast("string"), F.lit(".json"))

@@ -64,7 +64,7 @@ def view_reports(
     stored.unionByName(fresh).write.mode("errorifexists").parquet(f"{run_path}/result")
     result = spark.read.parquet(f"{run_path}/result")
 
-    new_docs = result.where(F.col("is_fresh") & F.col("has_data"))
+    new_docs = rep.reports_with_data(result.where(F.col("is_fresh")))
     if not new_docs.isEmpty():
         store.write(report_objects(new_docs, bucket, _now()))
     return result.select("request_user_id", *REPORT_COLUMNS)
@@ -120,7 +120,7 @@ def refresh_reports(
 ) -> DataFrame:
     """Recompute reports of all requested ids and overwrite the stored objects of those with
     data; other objects stay untouched."""
-    fresh = fresh_reports(requests, live_dim, daily, as_of, None, no_data_message).where("has_data")
+    fresh = rep.reports_with_data(fresh_reports(requests, live_dim, daily, as_of, None, no_data_message))
     fresh.write.mode("errorifexists").parquet(f"{run_path}/result")
     result = spark.read.parquet(f"{run_path}/result")
     if not result.isEmpty():

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from myolake.schemas import CRM_CUSTOMERS
+from myolake.schemas import CRM_CUSTOMERS, EMG_READINGS
 
 # The parser reports a quoted empty field as this marker, so it stays apart from an unquoted
 # empty field (null). It is mapped back to '' right after the read.
@@ -52,6 +52,29 @@ def read_customers_csv(spark: SparkSession, path: str, schema: StructType = CRM_
     return _restore_empty(raw, schema)
 
 
+def read_telemetry_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+    """Device telemetry export: seven columns by position, no header unless told, times as
+    ``yyyy-MM-dd HH:mm:ss``, an empty time null, a quoted empty text ''. A malformed line fails
+    the load."""
+    raw = (
+        spark.read.schema(EMG_READINGS)
+        .options(**{**CSV_OPTIONS, "header": str(header).lower()})
+        .option("mode", "FAILFAST")
+        .option("timestampNTZFormat", TIME_FORMAT)
+        .option("emptyValue", _EMPTY_MARKER)
+        .csv(path)
+    )
+    return _restore_empty(raw, EMG_READINGS)
+
+
+def load_telemetry_csv(spark: SparkSession, csv_path: str, table_path: str, header: bool = False) -> DataFrame:
+    """Load a telemetry export into a telemetry table stored ordered by its lookup key."""
+    from myolake.plans.tables_io import clustered_write
+
+    clustered_write(read_telemetry_csv(spark, csv_path, header), ["user_id", "prosthesis_type", "signal_time"], table_path)
+    return spark.read.schema(EMG_READINGS).parquet(table_path)
+
+
 def check_unique(df: DataFrame, key: str) -> None:
     """Raise when a key value repeats. One aggregation; only the offending count reaches the driver."""
     repeated = df.groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
@@ -70,11 +93,11 @@ def load_customers_csv(spark: SparkSession, csv_path: str, table_path: str) -> D
     return spark.read.schema(CRM_CUSTOMERS).parquet(table_path)
 
 
-def write_handoff_csv(df: DataFrame, path: str) -> None:
+def write_handoff_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Header CSV with second-precision times, as one job hands a table to the next."""
     (
         df.write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
+        .options(**{**CSV_OPTIONS, "header": str(header).lower()})
         .option("timestampFormat", TIME_FORMAT)
         .option("timestampNTZFormat", TIME_FORMAT)
         .csv(path)

@@ -183,7 +183,8 @@ def daily_usage(telemetry: DataFrame, as_of: Column) -> DataFrame:
         F.count(F.lit(1)).alias("total_signals"),
         F.sum("signal_duration").alias("sum_duration"),
         F.array_join(F.array_sort(F.collect_set("muscle_group")), ",").alias("muscle_groups"),
-        F.size(F.collect_set(F.hour("signal_time"))).alias("session_count"),
+        # Distinct clock hours as a 24-bit mask: a plain hash aggregate, no collected set.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(signal_time))"))).alias("session_count"),
         F.sum(F.when(F.col("signal_amplitude") >= ACCURATE_AMPLITUDE, 1).otherwise(0)).alias("accurate"),
     )
     return day.select(

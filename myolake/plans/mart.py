@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from myolake.operators import telemetry as tel
 from myolake.schemas import MART
+from myolake.session import checkpoint_root
 from myolake.sources.versioned import VersionedTable
 
 IDLE_HISTOGRAM = '{"unknown":0}'
@@ -64,6 +65,10 @@ def refresh_mart(spark: SparkSession, customers: DataFrame, telemetry: DataFrame
     require_rows(customers, "the customer table")
     mart = build_mart(customers, telemetry)
     table = VersionedTable(spark, mart_root)
-    ordered = mart.repartitionByRange("user_id").sortWithinPartitions("user_id")
+    # Range partitioning samples its input in a pass of its own; the mart is written to the
+    # checkpoint folder once so the aggregation is not computed twice.
+    checkpoint_root(spark)
+    built = mart.checkpoint(eager=True)
+    ordered = built.repartitionByRange("user_id").sortWithinPartitions("user_id")
     table.write(ordered, table.next_version())
     return table.read(MART)

@@ -158,7 +158,8 @@ def telemetry_enrich_stream(spark: SparkSession, tables_dir: str, as_of: str = D
 def daily_usage_rollup(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily per-user usage rows from raw telemetry, appended to a daily report table."""
     rows = tel.daily_usage(Tables(spark, tables_dir).emg_readings, as_of_literal(as_of))
-    return append_daily_reports(spark, rows, f"{run_folder(spark, 'daily-usage')}/daily", as_of_literal(as_of))
+    target = f"{run_folder(spark, 'daily-usage')}/daily"
+    return append_daily_reports(spark, rows, target, as_of_literal(as_of), materialize=True)
 
 
 # ---- raw telemetry text and layouts -------------------------------------------------------------

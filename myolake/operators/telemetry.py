@@ -197,3 +197,25 @@ def daily_usage(telemetry: DataFrame, as_of: Column) -> DataFrame:
         (F.col("accurate").cast("double") / F.col("total_signals")).alias("avg_accuracy"),
         as_of.alias("created_at"),
     )
+
+
+def quality_by_day(telemetry: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per calendar day of ``signal_time`` (null for rows without a time): rows received, rows
+    without a time, rows of ids that are no customer, rows with id 0, and extra copies of
+    re-sent rows (a row seen n times counts n - 1).
+
+    Copies are found by grouping on every column, which Spark combines map-side, so a group of
+    copies holding a third of all rows costs one partial per map task. Customer ids are matched
+    with a left join that the planner broadcasts only when the id list is small.
+    """
+    cols = list(telemetry.columns)
+    copies = telemetry.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    ids = customers.select(F.col("id").alias("_customer_id"), F.lit(True).alias("_known")).distinct()
+    marked = copies.join(ids, copies["user_id"] == ids["_customer_id"], "left")
+    return marked.groupBy(F.to_date("signal_time").alias("report_date")).agg(
+        F.sum("_n").alias("rows"),
+        F.sum(F.when(F.col("signal_time").isNull(), F.col("_n")).otherwise(0)).alias("rows_without_time"),
+        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("unknown_user_rows"),
+        F.sum(F.when(F.col("user_id") == 0, F.col("_n")).otherwise(0)).alias("zero_user_rows"),
+        F.sum(F.col("_n") - 1).alias("extra_copies"),
+    )

@@ -162,6 +162,12 @@ def daily_usage_rollup(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     return append_daily_reports(spark, rows, target, as_of_literal(as_of), materialize=True)
 
 
+def telemetry_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily data-quality figures of the telemetry feed."""
+    tables = Tables(spark, tables_dir)
+    return tel.quality_by_day(tables.emg_readings, tables.crm_customers)
+
+
 # ---- raw telemetry text and layouts -------------------------------------------------------------
 
 

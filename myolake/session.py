@@ -1,6 +1,5 @@
 """Spark session settings and the shared work folder of a job run."""
 
-import os
 import tempfile
 import uuid
 
@@ -48,9 +47,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the checkpoint root."""
+    """A new folder name for one run of ``job`` under the checkpoint root.
+
+    Only Spark writes below it, and Spark's writers create the folders on whichever file
+    system the root names, so nothing is created here.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/myolake-runs/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-    return path
+    return f"{root}/myolake-runs/{job}-{uuid.uuid4().hex[:12]}"

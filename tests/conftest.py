@@ -1,17 +1,14 @@
 """Shared fixtures: one local Spark session, the test tables and a DuckDB connection over them."""
 
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import duckdb
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from myolake.session import build_session  # noqa: E402
-from myolake.sources.tables import TABLE_SCHEMAS  # noqa: E402
+from myolake.session import build_session
+from myolake.sources.tables import TABLE_SCHEMAS
 
 
 def data_root() -> Path:

@@ -31,13 +31,21 @@ NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SNAPSHOT_COLUMNS = DIM_COLUMNS + ("kafka_partition",)
 
 
+def topic_messages(messages: DataFrame, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
+    """Messages of one topic as delivered, re-sent copies included; tombstones kept.
+
+    Enough for newest-version-per-id work: a copy carries the same position and content as its
+    original, so it cannot change which version wins, and skipping the de-duplication saves a
+    shuffle of the whole log.
+    """
+    return messages.where(F.col("topic") == F.lit(topic)).select(
+        "kafka_partition", "kafka_offset", "msg_key", "value", "msg_ts"
+    )
+
+
 def customer_messages(messages: DataFrame, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
     """Messages of one topic, each (partition, offset) once; tombstones kept."""
-    return (
-        messages.where(F.col("topic") == F.lit(topic))
-        .dropDuplicates(["kafka_partition", "kafka_offset"])
-        .select("kafka_partition", "kafka_offset", "msg_key", "value", "msg_ts")
-    )
+    return topic_messages(messages, topic).dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def _signed_from_hex(h: Column) -> Column:
@@ -76,6 +84,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     envelope = customer_msgs.select(
         "kafka_partition",
         "kafka_offset",
+        "msg_ts",
         "value",
         F.json_object_keys(value).alias("_keys"),
         F.from_json(value, ENVELOPE_SCHEMA).alias("_env"),
@@ -87,6 +96,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     image = envelope.select(
         "kafka_partition",
         "kafka_offset",
+        "msg_ts",
         "value",
         F.col("_keys").isNotNull().alias("_is_object"),
         is_envelope.alias("_is_envelope"),
@@ -132,6 +142,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     classified = with_exact.select(
         "kafka_partition",
         "kafka_offset",
+        "msg_ts",
         "value",
         F.col("value").isNull().alias("is_tombstone"),
         reason.alias("reject_reason"),
@@ -153,6 +164,13 @@ def decoded_versions(classified: DataFrame) -> DataFrame:
     )
 
 
+def timed_versions(classified: DataFrame) -> DataFrame:
+    """Typed customer versions with the broker time of their message."""
+    return classified.where(~F.col("is_tombstone") & F.col("reject_reason").isNull()).select(
+        "kafka_partition", "msg_ts", *DIM_COLUMNS
+    )
+
+
 def rejected_messages(classified: DataFrame) -> DataFrame:
     """Messages with a value that cannot be decoded, with the reason."""
     return classified.where(F.col("reject_reason").isNotNull()).select(
@@ -191,3 +209,55 @@ def merge_snapshot(previous: DataFrame, log: DataFrame) -> DataFrame:
     cols = list(SNAPSHOT_COLUMNS)
     return latest_versions(previous.select(*cols).unionByName(log.select(*cols)))
 
+
+
+# Customer attributes compared between two states of the dimension, in column order.
+COMPARED_COLUMNS = ("name", "email", "age", "gender", "country", "address", "phone")
+
+
+def dimension_changes(timed: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Ids whose live dimension row differs between two moments of the change log.
+
+    The dimension at a moment is the newest version per id (``seq``, then partition) among the
+    messages the broker had received by then (``msg_ts <= moment``); an id is live when that
+    version is not a delete. ``change`` is ``added`` (live at ``end`` only), ``removed`` (live at
+    ``start`` only) or ``changed`` (live at both, attributes differ); ``changed_columns`` names the
+    differing attributes in column order and is empty for the other two. ``seq_before`` and
+    ``seq_after`` are the log positions of the versions each moment sees, null before an id's
+    first version.
+
+    One aggregation per id yields both states: each ``max_by`` ignores the versions after its
+    moment (a null ordering), so both sides cost a single shuffle with map-side reduction and
+    no join.
+    """
+    flagged = timed.select(
+        "id",
+        F.struct(*COMPARED_COLUMNS, "is_deleted", "seq").alias("_v"),
+        F.when(F.col("msg_ts") <= start, F.struct("seq", "kafka_partition")).alias("_by_start"),
+        F.when(F.col("msg_ts") <= end, F.struct("seq", "kafka_partition")).alias("_by_end"),
+    )
+    states = flagged.groupBy("id").agg(
+        F.max_by("_v", "_by_start").alias("_b"), F.max_by("_v", "_by_end").alias("_a")
+    )
+    before, after = F.col("_b"), F.col("_a")
+    live_before = F.coalesce(before["is_deleted"] == 0, F.lit(False))
+    live_after = F.coalesce(after["is_deleted"] == 0, F.lit(False))
+    differing = F.filter(
+        F.array(*[F.when(~before[c].eqNullSafe(after[c]), F.lit(c)) for c in COMPARED_COLUMNS]),
+        lambda name: name.isNotNull(),
+    )
+    change = (
+        F.when(live_after & ~live_before, F.lit("added"))
+        .when(live_before & ~live_after, F.lit("removed"))
+        .when(live_before & live_after & (F.size(differing) > 0), F.lit("changed"))
+    )
+    return (
+        states.select(
+            "id",
+            change.alias("change"),
+            F.when(change == "changed", differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+            before["seq"].alias("seq_before"),
+            after["seq"].alias("seq_after"),
+        )
+        .where(F.col("change").isNotNull())
+    )

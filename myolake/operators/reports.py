@@ -142,6 +142,37 @@ def reports_missing(ids: DataFrame, object_names: DataFrame) -> DataFrame:
     return named.join(object_names.select("object_name"), "object_name", "left_anti").select("user_id")
 
 
+def report_staleness(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """How far each readable stored report lags behind its user's daily rows.
+
+    ``stored`` holds imported report rows with their ``object_name``; ``latest`` the newest daily
+    row per user. A report belongs to the user its object name carries. ``days_behind`` counts
+    days from the report's ``last_activity`` to the newest ``report_date`` (null when the user has
+    no daily row). A report is ``stale`` when a newer date exists or the newest daily row was
+    written after the report was generated (a re-run of a day). Stored reports are never updated
+    by view requests, so this lists what a forced refresh would change.
+    """
+    newest = latest.select(
+        object_name(F.col("user_id")).alias("object_name"),
+        F.col("report_date").alias("newest_report_date"),
+        F.col("created_at").alias("newest_created_at"),
+    )
+    joined = stored.select("object_name", "last_activity", "report_generated_at").join(
+        newest, "object_name", "left"
+    )
+    behind = F.datediff(F.col("newest_report_date"), F.to_date("last_activity"))
+    stale = (behind > 0) | (F.col("newest_created_at") > F.col("report_generated_at"))
+    return joined.select(
+        "object_name",
+        "last_activity",
+        "report_generated_at",
+        "newest_report_date",
+        "newest_created_at",
+        behind.alias("days_behind"),
+        F.coalesce(stale, F.lit(False)).alias("stale"),
+    )
+
+
 def report_links(objects: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Public link of every stored object, and the user id its name carries."""
     return objects.select(

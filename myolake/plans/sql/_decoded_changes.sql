@@ -1,6 +1,6 @@
 -- Fragment: every deduplicated customer-topic message with its decoded image, age and reason.
 customer_msgs AS (
-    SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, value
+    SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, msg_ts, value
     FROM crm_cdc_messages
     WHERE topic = 'dbz.public.customers'
 ),
@@ -59,6 +59,7 @@ classified AS (
     SELECT
         kafka_partition,
         kafka_offset,
+        msg_ts,
         value,
         CASE
             WHEN value IS NULL THEN NULL

@@ -37,9 +37,12 @@ def _src(tables: Tables, name: str) -> tuple:
 # ---- change capture and the customer dimension -------------------------------------------------
 
 
-def _classified(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
+def _classified(spark: SparkSession, tables_dir: str, as_of: str, each_once: bool = True) -> DataFrame:
+    """Decoded customer-topic messages; ``each_once=False`` keeps re-sent copies, for work that
+    copies cannot change (newest version per id)."""
     messages = Tables(spark, tables_dir).crm_cdc_messages
-    return cdc.classify_changes(cdc.customer_messages(messages), as_of_literal(as_of))
+    select = cdc.customer_messages if each_once else cdc.topic_messages
+    return cdc.classify_changes(select(messages), as_of_literal(as_of))
 
 
 def cdc_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +68,7 @@ def cdc_rejects(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF
 
 
 def latest_dimension(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return cdc.latest_versions(cdc.decoded_versions(_classified(spark, tables_dir, as_of)))
+    return cdc.latest_versions(cdc.decoded_versions(_classified(spark, tables_dir, as_of, each_once=False)))
 
 
 def dim_latest_version(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -89,6 +92,18 @@ def cdc_customer_dimension(spark: SparkSession, tables_dir: str, as_of: str = DE
     return cdc_dimension.read_dimension(spark, state)
 
 
+def dimension_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, days: int = 1) -> DataFrame:
+    """What the last ``days`` days of the customer topic did to the live dimension: customers
+    added, removed and changed between the dimension as it stood ``days`` days before the newest
+    message and as it stands after it. The window's end is a scalar subquery over two columns of
+    the topic, so the whole review stays one plan."""
+    raw = Tables(spark, tables_dir).crm_cdc_messages
+    end = raw.where(F.col("topic") == cdc.CUSTOMERS_TOPIC).agg(F.max("msg_ts")).scalar()
+    start = end - F.make_dt_interval(days=F.lit(int(days)))
+    versions = cdc.timed_versions(cdc.classify_changes(cdc.topic_messages(raw), as_of_literal(as_of)))
+    return cdc.dimension_changes(versions, start, end)
+
+
 # ---- telemetry aggregates -----------------------------------------------------------------------
 
 
@@ -255,6 +270,15 @@ def _imported(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
     return import_reports(Tables(spark, tables_dir).stored_report_docs, as_of_literal(as_of))
 
 
+def report_staleness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every readable stored report with how far it lags its user's newest daily row."""
+    tables = Tables(spark, tables_dir)
+    return rep.report_staleness(
+        import_reports(tables.stored_report_docs, as_of_literal(as_of)),
+        rep.latest_report_per_user(tables.daily_usage_reports),
+    )
+
+
 def report_times_to_iso(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return rep.times_to_iso(_imported(spark, tables_dir, as_of))
 

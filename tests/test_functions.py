@@ -220,3 +220,80 @@ def test_newest_version_wins_and_deletes_stick(spark):
     assert merged[0]["name"] == "back" and merged[0]["is_deleted"] == 0
     again = cdc.merge_snapshot(cdc.merge_snapshot(cdc.latest_versions(versions), recreate), recreate).collect()
     assert [r.asDict() for r in again] == [r.asDict() for r in merged]
+
+
+MSG_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, msg_key string, value string, msg_ts timestamp_ntz"
+
+
+def _customer(i, name="n", email="e", deleted=False):
+    return json.dumps({"id": i, "name": name, "email": email, "age": 30, "gender": "f", "country": "c",
+                       "address": "a", "phone": "p", "__deleted": "true" if deleted else "false"})
+
+
+def _changes(spark, rows, start, end):
+    msgs = spark.createDataFrame(
+        [("dbz.public.customers", 0, off, "{}", value, ts) for off, value, ts in rows], MSG_SCHEMA
+    )
+    versions = cdc.timed_versions(cdc.classify_changes(cdc.customer_messages(msgs), as_of_literal(AS_OF)))
+    got = cdc.dimension_changes(
+        versions, F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    ).collect()
+    return {r["id"]: (r["change"], list(r["changed_columns"]), r["seq_before"], r["seq_after"]) for r in got}
+
+
+def test_dimension_changes_hand_cases(spark):
+    d1, d3, d5 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 5)
+    rows = [
+        (0, _customer(1, name="a"), d1), (5, _customer(1, name="b"), d3), (5, _customer(1, name="b"), d3),
+        (1, _customer(2), d1), (6, _customer(2, deleted=True), d3), (17, None, d3),
+        (7, _customer(3), d3),
+        (2, _customer(4), d1), (8, _customer(4), d3),
+        (3, _customer(5), d1), (9, _customer(5, deleted=True), d3), (10, _customer(5, email="new"), d3),
+        # Arrived out of offset order: the older offset came later and must not win.
+        (12, _customer(6, name="y"), d1), (4, _customer(6, name="x"), d3),
+        (13, _customer(7), None),
+        (14, _customer(8), d5),
+        (15, _customer(9), d1), (16, _customer(9, deleted=True), d1),
+        (18, '{"id": 10, "name": "cut sh', d3),
+    ]
+    got = _changes(spark, rows, dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 4))
+    assert got == {
+        1: ("changed", ["name"], 0, 5),
+        2: ("removed", [], 1, 6),
+        3: ("added", [], None, 7),
+        5: ("changed", ["email"], 3, 10),
+    }
+
+
+def test_dimension_changes_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows, versions = [], []
+    for off in range(400):
+        i = rng.randint(1, 40)
+        ts = base + dt.timedelta(hours=rng.randint(0, 96)) if rng.random() > 0.03 else None
+        deleted = rng.random() < 0.2
+        name, email = rng.choice("ab"), rng.choice("xy")
+        rows.append((off, _customer(i, name=name, email=email, deleted=deleted), ts))
+        versions.append((i, off, ts, deleted, name, email))
+    start, end = base + dt.timedelta(hours=40), base + dt.timedelta(hours=80)
+
+    def state(moment):
+        out = {}
+        for i, off, ts, deleted, name, email in sorted(versions, key=lambda v: v[1]):
+            if ts is not None and ts <= moment:
+                out[i] = (off, deleted, name, email)
+        return out
+
+    before, after = state(start), state(end)
+    want = {}
+    for i in set(before) | set(after):
+        b, a = before.get(i), after.get(i)
+        lb, la = b is not None and not b[1], a is not None and not a[1]
+        diff = [c for c, k in (("name", 2), ("email", 3)) if b and a and b[k] != a[k]]
+        change = "added" if la and not lb else "removed" if lb and not la else "changed" if lb and la and diff else None
+        if change:
+            want[i] = (change, diff if change == "changed" else [], b[0] if b else None, a[0] if a else None)
+    assert want and _changes(spark, rows, start, end) == want

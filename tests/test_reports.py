@@ -182,3 +182,39 @@ def test_mart_rules_and_guard(spark, tmp_path):
     with pytest.raises(mart_plan.EmptyInputError):
         mart_plan.refresh_mart(spark, customers.limit(0), telemetry, root)
     assert mart_plan.refresh_mart(spark, customers, telemetry.limit(0), root).count() == 2
+
+
+def test_report_staleness(spark):
+    def doc(uid, last, generated):
+        return json.dumps({"user_id": uid, "last_activity": last, "report_generated_at": generated, "has_data": True})
+
+    stored = spark.createDataFrame(
+        [
+            ("report_1.json", "reports", T0, doc(1, "2024-01-19T00:00:00", "2024-01-20T02:00:00")),
+            ("report_2.json", "reports", T0, doc(2, "2024-01-19T00:00:00", "2024-01-20T02:00:00")),
+            ("report_3.json", "reports", T0, doc(3, "2024-01-19T00:00:00", "2024-01-20T02:00:00")),
+            ("report_4.json", "reports", T0, doc(4, "2024-01-19", "2024-01-20T02:00:00.000000000Z")),
+            # A stored body cut short (made up for the test): unreadable, so not listed.
+            ("report_5.json", "reports", T0, '{"user_id": 5, "username": "Жу'),
+        ],
+        STORED_REPORT_DOCS,
+    )
+    daily = _daily(
+        spark,
+        [
+            (1, dt.date(2024, 1, 19), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 19, 23)),
+            (1, dt.date(2024, 1, 22), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 22, 23)),
+            (2, dt.date(2024, 1, 19), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 19, 23)),
+            (2, dt.date(2024, 1, 19), 12, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 21, 8)),
+            (4, dt.date(2024, 1, 19), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 19, 23)),
+            (5, dt.date(2024, 1, 25), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 25, 23)),
+        ],
+    )
+    got = rep.report_staleness(import_reports(stored, _as_of()), rep.latest_report_per_user(daily))
+    rows = {r["object_name"]: (r["days_behind"], r["stale"]) for r in got.collect()}
+    assert rows == {
+        "report_1.json": (3, True),
+        "report_2.json": (0, True),
+        "report_3.json": (None, False),
+        "report_4.json": (0, False),
+    }

@@ -194,7 +194,8 @@ def telemetry_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed telemetry from upload lines, stored clustered by user, type and time, read back."""
     typed = tel.ingest_feed(Tables(spark, tables_dir).emg_feed_text)
     path = f"{run_folder(spark, 'telemetry-feed')}/telemetry"
-    clustered_write(typed, TELEMETRY_ORDER, path)
+    # The range sampler would re-run the text parsing; parse once into the checkpoint folder.
+    clustered_write(typed, TELEMETRY_ORDER, path, materialize=True)
     return spark.read.parquet(path)
 
 

@@ -39,6 +39,7 @@ READ_ONLY_JOBS = [
     "report_docs_import",
     "report_times_to_iso",
     "report_display_labels",
+    "report_staleness",
 ]
 
 
@@ -57,6 +58,24 @@ def test_plans_stay_native_and_distributed(spark, tables_sf001, name):
         assert banned not in text, f"{name}: {banned}"
 
 
+def _tree(text: str) -> str:
+    return text.split("\n\n")[0]
+
+
+def test_dimension_builds_shuffle_the_log_once(spark, tables_sf001):
+    # Re-sent copies cannot change the newest version, so no de-duplication shuffle precedes it.
+    tree = _tree(plan_text(table_jobs.dim_latest_version(spark, tables_sf001)))
+    assert tree.count("Exchange") == 1
+
+
+def test_dimension_changes_is_one_aggregation_without_a_join(spark, tables_sf001):
+    text = plan_text(table_jobs.dimension_changes(spark, tables_sf001))
+    tree = _tree(text)
+    assert tree.count("Exchange") == 1 and "Join" not in tree and "SinglePartition" not in tree
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct"):
+        assert banned not in text
+
+
 def test_user_filter_reaches_the_scan(spark, tables_sf001):
     text = plan_text(table_jobs.latest_report_for_user(spark, tables_sf001, 1))
     assert "EqualTo(user_id,1)" in text

@@ -17,6 +17,12 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     # Remove a job's checkpointed copies once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state (the lifetime per-user partials) lives in RocksDB off the JVM heap and is
+    # checkpointed as changelogs, so it can outgrow executor memory and commits stay small.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

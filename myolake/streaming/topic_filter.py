@@ -9,6 +9,9 @@ rewrites its own folder and checks only batches before it, so it delivers the sa
 and nothing twice.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,13 +43,18 @@ class DeliveredMessagesSink:
         messages = cdc.customer_messages(batch, self.topic).persist()
         try:
             earlier = self._earlier(batch_id)
-            if earlier is not None:
-                # One row per topic partition: the partition count bounds this side's size.
-                floor = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_floor"))
-                relevant = earlier.join(F.broadcast(floor), "kafka_partition").where(
-                    F.col("kafka_offset") >= F.col("_floor")
-                ).select("kafka_partition", "kafka_offset")
-                messages_new = messages.join(relevant, ["kafka_partition", "kafka_offset"], "left_anti")
+            # One row per topic partition, so the partition count bounds what reaches the driver.
+            floors = messages.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("floor")).collect()
+            if earlier is not None and floors:
+                # Literal bounds reach the Parquet scan, whose statistics skip older batches' files.
+                since = reduce(
+                    or_,
+                    [
+                        (F.col("kafka_partition") == F.lit(r["kafka_partition"])) & (F.col("kafka_offset") >= F.lit(r["floor"]))
+                        for r in floors
+                    ],
+                )
+                messages_new = messages.join(earlier.where(since), ["kafka_partition", "kafka_offset"], "left_anti")
             else:
                 messages_new = messages
             messages_new.write.mode("overwrite").parquet(f"{self.delivered_path}/batch={batch_id}")

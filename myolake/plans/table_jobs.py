@@ -163,7 +163,7 @@ def telemetry_enrich_stream(spark: SparkSession, tables_dir: str, as_of: str = D
     enrich.run_enrichment(
         spark,
         summary_stream.telemetry_stream(spark, *_src(tables, "emg_readings")),
-        lambda: cdc_dimension.read_dimension(spark, dim_state),
+        lambda ids: cdc_dimension.read_dimension(spark, dim_state, ids),
         f"{out}/rows",
         f"{out}/checkpoint",
     ).awaitTermination()

@@ -5,6 +5,8 @@ committed ones. A reader takes the greatest committed version, so a run that fai
 leaves the previous version readable, and a rerun of version ``n`` rewrites only ``v=<n>``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -95,17 +97,22 @@ class IncrementalTable:
             log = log.where(F.col("batch") <= upto)
         return log.drop("batch")
 
-    def _state(self, upto: int | None, snapshot_before: int | None) -> DataFrame:
+    def _state(self, upto: int | None, snapshot_before: int | None, restrict=None) -> DataFrame:
         found = self.snapshots.latest(snapshot_before)
         if found is None:
             base, version = self.spark.createDataFrame([], self.schema), -1
         else:
             base, version = self.spark.read.schema(self.schema).parquet(found[1]), found[0]
         increments = self._increments(version, upto)
+        if restrict is not None:
+            base = restrict(base)
+            increments = None if increments is None else restrict(increments)
         return base if increments is None else self.merge(base, increments)
 
-    def read(self) -> DataFrame:
-        return self._state(None, None)
+    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table now. ``restrict`` narrows the snapshot and the increments before they are
+        merged; it must keep or drop whole keys, so that the merge of each kept key is unchanged."""
+        return self._state(None, None, restrict)
 
     def append(self, increment: DataFrame, batch_id: int) -> None:
         increment.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(

@@ -103,9 +103,14 @@ def run_customer_dimension(
     return writer.start()
 
 
-def read_dimension(spark: SparkSession, state_root: str) -> DataFrame:
-    """The dimension as committed so far: newest snapshot merged with the later increments."""
-    return cdc.published(dimension_table(spark, state_root).read())
+def read_dimension(spark: SparkSession, state_root: str, ids: DataFrame | None = None) -> DataFrame:
+    """The dimension as committed so far: newest snapshot merged with the later increments.
+
+    With ``ids`` (a column ``id``), only those ids are merged: the newest version is decided per
+    id, so narrowing first gives the same rows for them and spares merging the rest.
+    """
+    restrict = None if ids is None else (lambda df: df.join(ids.select("id"), "id", "left_semi"))
+    return cdc.published(dimension_table(spark, state_root).read(restrict))
 
 
 def read_rejects(spark: SparkSession, state_root: str) -> DataFrame:

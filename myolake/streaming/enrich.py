@@ -1,7 +1,8 @@
 """Streaming enrichment: each new telemetry block joined to the customer dimension as it stands.
 
 The dimension is re-read inside every micro-batch, so a block sees the newest committed
-snapshot at the moment it is processed. Signals of customers unknown at that moment are dropped
+snapshot at the moment it is processed; only the block's own user ids are merged from it, so a
+batch costs a scan of the dimension but not a merge of all of it. Signals of customers unknown at that moment are dropped
 and never revisited; later dimension changes trigger nothing. Each batch's output goes to its
 own folder, overwritten on replay, so a restart never duplicates rows.
 """
@@ -9,21 +10,30 @@ own folder, overwritten on replay, so a restart never duplicates rows.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from myolake.operators import cdc
 from myolake.operators import telemetry as tel
 
 
 class EnrichSink:
-    def __init__(self, dimension: Callable[[], DataFrame], output_path: str):
+    """``foreachBatch`` body. ``dimension`` is called with the batch's distinct user ids (column
+    ``id``) and returns the dimension rows of at least those ids as they stand now."""
+
+    def __init__(self, dimension: Callable[[DataFrame], DataFrame], output_path: str):
         self.dimension = dimension
         self.output_path = output_path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        live = cdc.live_customers(self.dimension())
-        tel.join_live_customers(batch, live).write.mode("overwrite").parquet(
-            f"{self.output_path}/batch={batch_id:012d}"
-        )
+        batch = batch.persist()
+        try:
+            ids = batch.select(F.col("user_id").alias("id")).distinct()
+            live = cdc.live_customers(self.dimension(ids))
+            tel.join_live_customers(batch, live).write.mode("overwrite").parquet(
+                f"{self.output_path}/batch={batch_id:012d}"
+            )
+        finally:
+            batch.unpersist()
 
 
 def run_enrichment(
@@ -34,7 +44,8 @@ def run_enrichment(
     checkpoint_path: str,
     available_now: bool = True,
 ):
-    """Start the enrichment query. ``dimension`` returns the current dimension when called."""
+    """Start the enrichment query. ``dimension`` returns the current dimension rows of the ids
+    it is given (see ``EnrichSink``)."""
     writer = (
         telemetry.writeStream.foreachBatch(EnrichSink(dimension, output_path))
         .option("checkpointLocation", checkpoint_path)

@@ -128,7 +128,7 @@ def test_enrichment_sees_dimension_of_its_moment(spark, tmp_path):
         [(5, "arm", "Biceps", 100, 1000, Decimal("1.50"), dt.datetime(2024, 1, 1))], EMG_READINGS
     )
     dims = [spark.createDataFrame([], "id bigint, name string, age decimal(5,2), gender string, email string, country string, is_deleted int")]
-    sink = enrich.EnrichSink(lambda: dims[0], str(tmp_path / "out"))
+    sink = enrich.EnrichSink(lambda ids: dims[0], str(tmp_path / "out"))
     sink(telemetry, 0)
     dims[0] = spark.createDataFrame([(5, "Ann", Decimal("30"), "F", "a@x", "NA", 0)], dims[0].schema)
     sink(telemetry, 1)
@@ -163,6 +163,11 @@ def test_compaction_and_replays_keep_the_dimension(spark, tables_odd, tmp_path):
     assert len(got) == len(want) and diff(got, want) == ([], [])
     snapshots = cdc_dimension.dimension_table(spark, state).snapshots.latest()
     assert snapshots is not None and snapshots[0] == 3
+    # Reading only some ids (some unknown) gives exactly the whole dimension's rows for them.
+    ids = spark.createDataFrame([(i,) for i in list(range(1, 60, 3)) + [10**9]], "id bigint")
+    narrowed = spark_rows(cdc_dimension.read_dimension(spark, state, ids))
+    full = spark_rows(cdc_dimension.read_dimension(spark, state).join(ids, "id", "left_semi"))
+    assert narrowed and diff(narrowed, full) == ([], [])
 
 
 def test_summary_partials_compact(spark, tables_odd, tmp_path):

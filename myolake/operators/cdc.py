@@ -210,7 +210,6 @@ def merge_snapshot(previous: DataFrame, log: DataFrame) -> DataFrame:
     return latest_versions(previous.select(*cols).unionByName(log.select(*cols)))
 
 
-
 # Customer attributes compared between two states of the dimension, in column order.
 COMPARED_COLUMNS = ("name", "email", "age", "gender", "country", "address", "phone")
 
@@ -230,7 +229,8 @@ def dimension_changes(timed: DataFrame, start: Column, end: Column) -> DataFrame
     moment (a null ordering), so both sides cost a single shuffle with map-side reduction and
     no join.
     """
-    flagged = timed.select(
+    # Versions after ``end`` (or without a time) count for neither moment; drop them before the shuffle.
+    flagged = timed.where(F.col("msg_ts") <= end).select(
         "id",
         F.struct(*COMPARED_COLUMNS, "is_deleted", "seq").alias("_v"),
         F.when(F.col("msg_ts") <= start, F.struct("seq", "kafka_partition")).alias("_by_start"),

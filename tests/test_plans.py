@@ -147,3 +147,58 @@ def test_clustered_files_hold_disjoint_ascending_ranges(spark, tables_sf001, tmp
 
     for (lo1, hi1), (lo2, _) in zip(ranges, ranges[1:]):
         assert order(hi1) <= order(lo2)
+
+
+def test_hot_customer_in_the_change_log_is_exact(spark):
+    # One customer id owns a third of all change messages, spread over every input partition.
+    import json
+
+    from pyspark.sql import functions as F
+
+    from myolake.functions.times import as_of_literal
+    from myolake.operators import cdc
+
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows, versions = [], []
+    for off in range(9000):
+        cid = 1 if off % 3 == 0 else rng.randint(2, 300)
+        deleted = rng.random() < 0.1
+        name = f"n{rng.randint(0, 5)}"
+        ts = base + dt.timedelta(minutes=rng.randint(0, 20000))
+        value = json.dumps({"id": cid, "name": name, "age": 40, "__deleted": "true" if deleted else "false"})
+        rows.append(("dbz.public.customers", off % 4, off, "{}", value, ts))
+        versions.append((cid, off, off % 4, ts, deleted, name))
+    msgs = spark.createDataFrame(
+        rows, "topic string, kafka_partition int, kafka_offset bigint, msg_key string, value string, msg_ts timestamp_ntz"
+    ).repartition(16)
+    classified = cdc.classify_changes(cdc.topic_messages(msgs), as_of_literal("2024-04-01 00:00:00"))
+
+    newest = {}
+    for cid, off, part, ts, deleted, name in versions:
+        if cid not in newest or (off, part) > newest[cid][:2]:
+            newest[cid] = (off, part, deleted, name)
+    got = {r["id"]: (r["seq"], r["is_deleted"], r["name"]) for r in cdc.latest_versions(cdc.decoded_versions(classified)).collect()}
+    assert got == {cid: (v[0], int(v[2]), v[3]) for cid, v in newest.items()}
+
+    start, end = base + dt.timedelta(minutes=10000), base + dt.timedelta(minutes=15000)
+    changes = cdc.dimension_changes(
+        cdc.timed_versions(classified), F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    )
+    hot = [r for r in changes.collect() if r["id"] == 1]
+
+    def state(moment):
+        seen = [v for v in versions if v[0] == 1 and v[3] <= moment]
+        return max(seen, key=lambda v: (v[1], v[2])) if seen else None
+
+    b, a = state(start), state(end)
+    live_b, live_a = b is not None and not b[4], a is not None and not a[4]
+    if live_a and not live_b:
+        want = [("added", [])]
+    elif live_b and not live_a:
+        want = [("removed", [])]
+    elif live_b and live_a and b[5] != a[5]:
+        want = [("changed", ["name"])]
+    else:
+        want = []
+    assert want and [(r["change"], list(r["changed_columns"])) for r in hot] == want

@@ -3,6 +3,8 @@
 import base64
 import datetime as dt
 import json
+import math
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -266,8 +268,6 @@ def test_dimension_changes_hand_cases(spark):
 
 
 def test_dimension_changes_match_brute_force(spark):
-    import random
-
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1)
     rows, versions = [], []
@@ -297,3 +297,26 @@ def test_dimension_changes_match_brute_force(spark):
         if change:
             want[i] = (change, diff if change == "changed" else [], b[0] if b else None, a[0] if a else None)
     assert want and _changes(spark, rows, start, end) == want
+
+
+def _duration_text(s: float) -> str:
+    h, m = math.floor(s / 3600), math.floor((s % 3600.0) / 60)
+    cents = math.floor((s % 60.0) * 100 + 0.5)
+    whole, frac = cents // 100, cents % 100
+    sec = f"{whole}" if frac == 0 else f"{whole}.{frac // 10}" if frac % 10 == 0 else f"{whole}.{frac:02d}"
+    return f"{h}h {m}m {sec}s" if h > 0 else f"{m}m {sec}s" if m > 0 else f"{sec}s"
+
+
+def test_labels_match_a_plain_rendering_of_random_values(spark):
+    rng = random.Random(5)
+    seconds = [round(rng.uniform(0, 200000), rng.randint(0, 4)) for _ in range(400)]
+    seconds += [0.0, 0.005, 59.995, 59.999, 60.0, 3599.995, 3600.0, 90000.0, 3321.67]
+    assert _apply(spark, seconds, labels.duration_label, "double") == [_duration_text(s) for s in seconds]
+
+    shares = [rng.random() for _ in range(400)] + [0.0, 1.0, 0.0005, 0.9995, 0.8765]
+
+    def percent(x):
+        tenths = math.floor(x * 1000 + 0.5)
+        return f"{tenths // 10}.{tenths % 10}%"
+
+    assert _apply(spark, shares, labels.accuracy_label, "double") == [percent(x) for x in shares]

@@ -25,15 +25,12 @@ class EnrichSink:
         self.output_path = output_path.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ids = batch.select(F.col("user_id").alias("id")).distinct()
-            live = cdc.live_customers(self.dimension(ids))
-            tel.join_live_customers(batch, live).write.mode("overwrite").parquet(
-                f"{self.output_path}/batch={batch_id:012d}"
-            )
-        finally:
-            batch.unpersist()
+        # The id pass reads only ``user_id``; caching the whole batch for it cost more than it saved.
+        ids = batch.select(F.col("user_id").alias("id")).distinct()
+        live = cdc.live_customers(self.dimension(ids))
+        tel.join_live_customers(batch, live).write.mode("overwrite").parquet(
+            f"{self.output_path}/batch={batch_id:012d}"
+        )
 
 
 def run_enrichment(

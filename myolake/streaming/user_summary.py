@@ -35,12 +35,17 @@ STORED_PARTIALS = StructType(PARTIALS.fields + [StructField("state_batch", LongT
 
 
 def _newest_partials(base: DataFrame, increments: DataFrame) -> DataFrame:
+    """The newest row of each (user, muscle) key, by the batch that emitted it.
+
+    A key has at most one row per batch (a replayed batch emits the same cumulative row), so
+    taking each field's value at the greatest ``state_batch`` gives one whole row. Per-field
+    ``max_by`` keeps every aggregation buffer fixed-width, so Spark hash-aggregates it.
+    """
     cols = STORED_PARTIALS.fieldNames()
     rows = base.select(*cols).unionByName(increments.select(*cols))
-    payload = [c for c in cols if c not in ("user_id", "muscle_group")]
-    newest = F.max_by(F.struct(*payload), F.col("state_batch"))
-    return rows.groupBy("user_id", "muscle_group").agg(newest.alias("_p")).select(
-        "user_id", "muscle_group", *[F.col(f"_p.{c}").alias(c) for c in payload]
+    payload = [c for c in cols if c not in ("user_id", "muscle_group", "state_batch")]
+    return rows.groupBy("user_id", "muscle_group").agg(
+        *[F.max_by(c, "state_batch").alias(c) for c in payload], F.max("state_batch").alias("state_batch")
     )
 
 

@@ -204,3 +204,27 @@ def test_topic_filter_delivers_each_message_once(spark, tables_odd, tmp_path):
     assert len(got) == len(want) and diff(got, want) == ([], [])
     offsets = topic_filter.consumed_offsets(spark, root).collect()
     assert sum(r["messages"] for r in offsets) == len(want)
+
+
+def test_newest_partials_take_whole_rows(spark):
+    t = dt.datetime(2024, 1, 1)
+    base = spark.createDataFrame(
+        [(1, "Biceps", 3, 2, 30, Decimal("1.50"), 90, t, 0), (2, "", 1, 1, 5, Decimal("0.10"), 7, t, 0)],
+        summary_stream.STORED_PARTIALS,
+    )
+    increments = spark.createDataFrame(
+        [
+            # The newest row of a key wins whole, its null time included.
+            (1, "Biceps", 5, 2, 50, Decimal("2.00"), 80, None, 3),
+            # A replayed batch repeats the same cumulative row.
+            (1, "Biceps", 5, 2, 50, Decimal("2.00"), 80, None, 3),
+            (1, "Triceps", 1, 0, 4, Decimal("0.20"), 10, None, 2),
+        ],
+        summary_stream.STORED_PARTIALS,
+    )
+    got = {(r["user_id"], r["muscle_group"]): tuple(r)[2:] for r in summary_stream._newest_partials(base, increments).collect()}
+    assert got == {
+        (1, "Biceps"): (5, 2, 50, Decimal("2.00"), 80, None, 3),
+        (1, "Triceps"): (1, 0, 4, Decimal("0.20"), 10, None, 2),
+        (2, ""): (1, 1, 5, Decimal("0.10"), 7, t, 0),
+    }

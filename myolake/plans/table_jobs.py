@@ -37,12 +37,12 @@ def _src(tables: Tables, name: str) -> tuple:
 # ---- change capture and the customer dimension -------------------------------------------------
 
 
-def _classified(spark: SparkSession, tables_dir: str, as_of: str, each_once: bool = True) -> DataFrame:
-    """Decoded customer-topic messages; ``each_once=False`` keeps re-sent copies, for work that
-    copies cannot change (newest version per id)."""
-    messages = Tables(spark, tables_dir).crm_cdc_messages
-    select = cdc.customer_messages if each_once else cdc.topic_messages
-    return cdc.classify_changes(select(messages), as_of_literal(as_of))
+def _classified(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
+    """Decoded customer-topic messages, re-sent copies included. A copy decodes to the same row
+    as its original, so each job drops copies where it is cheapest: newest-version work needs
+    no de-duplication at all, and the others de-duplicate their (narrower or fewer) output rows
+    instead of the raw log."""
+    return cdc.classify_changes(cdc.topic_messages(Tables(spark, tables_dir).crm_cdc_messages), as_of_literal(as_of))
 
 
 def cdc_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,18 +57,25 @@ def cdc_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cdc_decode_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Typed, flagged customer versions of every decodable change message."""
+    """Typed, flagged customer versions of every decodable change message, each message once.
+
+    Re-sent copies decode to identical rows, so they are dropped after decoding: the shuffle
+    carries typed rows instead of the raw JSON."""
     versions = cdc.decoded_versions(_classified(spark, tables_dir, as_of))
+    versions = versions.dropDuplicates(["kafka_partition", "seq"])
     return versions.select("kafka_partition", *[c for c in versions.columns if c != "kafka_partition"])
 
 
 def cdc_rejects(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Change messages that cannot be decoded, with the reason."""
-    return cdc.rejected_messages(_classified(spark, tables_dir, as_of))
+    """Change messages that cannot be decoded, with the reason, each message once.
+
+    Copies are dropped after the rejects are picked out, so only the few rejected rows shuffle."""
+    rejected = cdc.rejected_messages(_classified(spark, tables_dir, as_of))
+    return rejected.dropDuplicates(["kafka_partition", "kafka_offset"])
 
 
 def latest_dimension(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return cdc.latest_versions(cdc.decoded_versions(_classified(spark, tables_dir, as_of, each_once=False)))
+    return cdc.latest_versions(cdc.decoded_versions(_classified(spark, tables_dir, as_of)))
 
 
 def dim_latest_version(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from myolake.llm.decontamination import without_benchmark_text
 from myolake.llm.quality_classifier import good_documents
+from myolake.llm.shingle_join import one_of_each_group
 from myolake.llm.source_mixing import mixed_documents, rotating_schedules
 from myolake.llm.tables import read_text_table, written
 from myolake.llm.token_files import read_token_files, write_token_files
@@ -19,6 +20,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return good_documents(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return one_of_each_group(docs)
+
+
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     return without_benchmark_text(docs, read_text_table(spark, tables_dir, "benchmark"))
@@ -38,6 +44,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 STAGES = [
     ("quality classifier", keep_good_text),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_text),
     ("source mixing", mix),
     ("token files", write_tokens),

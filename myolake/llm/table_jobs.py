@@ -11,6 +11,8 @@ from myolake.llm.decontamination import contamination
 from myolake.llm.language_id import identify_language, learn_languages
 from myolake.llm.license_scan import find_licenses
 from myolake.llm.quality_classifier import KEEP_FROM, learn_quality, rate_quality
+from myolake.llm.repeated_spans import without_repeats
+from myolake.llm.shingle_join import similar_documents
 from myolake.llm.source_mixing import mix_sources, rotating_schedules
 from myolake.llm.tables import read_text_table
 from myolake.llm.token_counts import token_counts
@@ -27,6 +29,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return similar_documents(read_text_table(spark, tables_dir, "documents"))
+
+
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as packed token ids and list what the files hold."""
     folder = run_folder(spark, "token-files")
@@ -67,6 +74,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest(vectors.where("vec_id % 50 = 0"), vectors, 5)
 
 
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is removed as repeated text, and a digest of what remains."""
+    cleaned = without_repeats(read_text_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality of every document and whether a filter would keep it."""
     documents = read_text_table(spark, tables_dir, "documents")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from myolake.llm.byte_kernels import ragged_positions, text_slices
+from myolake.llm.byte_kernels import prefix_sums, ragged_positions, span_hashes, text_slices
 
 # (ids per word, bits per id) by selector, from the fullest word to the emptiest.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
@@ -35,14 +35,21 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     runs = -(-len(ids) // RUN)
     ends = np.minimum(np.arange(1, runs + 1) * RUN, len(ids))
     escaped = ids >> np.uint64(60) != 0
-    # For every position, the fullest layout that the ids from there on fit.
+    # For every position, the fullest layout that the ids from there on fit. A position that fits a
+    # layout also fits all emptier ones, so each layout is tried only where the one before it fits.
     selector = np.full(len(ids), len(LAYOUTS) - 1, np.int8)
     left = np.repeat(ends, np.diff(np.append(np.arange(runs) * RUN, len(ids)))) - np.arange(len(ids))
+    at, largest, taken = np.arange(len(ids)), ids, 1
     for s in range(len(LAYOUTS) - 2, -1, -1):
         count, bits = LAYOUTS[s]
-        wide = np.append(0, np.cumsum(ids >> np.uint64(bits) != 0))
-        stop = np.minimum(np.arange(len(ids)) + count, len(ids))
-        selector[(left >= count) & (wide[stop] == wide[:-1])] = s
+        room = left[at] >= count
+        at, largest = at[room], largest[room]
+        for j in range(taken, count):
+            largest = np.maximum(largest, ids[at + j])
+        taken = count
+        fits = largest < np.uint64(1 << bits)
+        at, largest = at[fits], largest[fits]
+        selector[at] = s
     counts = np.array([c for c, _ in LAYOUTS])[selector]
     # All runs step from word to word at the same time.
     at, chosen, of_run = np.arange(runs) * RUN, [], []
@@ -96,20 +103,74 @@ def word_cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def encode_texts(tokenizer, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable Latin-1
+    characters for themselves, and the characters from U+0100 on for the rest in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = iter(range(256, 512))
+    return {b: chr(b if b in printable else next(rest)) for b in range(256)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
+def _encode_pieces(tokenizer, pieces: list[str]) -> list[list[int]]:
+    """Ids of each piece. A Latin word, perhaps after one space, is never split further before its
+    bytes are merged, so it goes straight to the tokenizer's model."""
+    is_word = [p[p[:1] == " " :].isalpha() and max(p) < "\u0250" for p in pieces]
+    mixed = [p for p, word in zip(pieces, is_word, strict=True) if not word]
+    others = iter(tokenizer.encode_batch_fast(mixed, add_special_tokens=False))
+    model = tokenizer.model
+    return [
+        [t.id for t in model.tokenize(p.encode().decode("latin-1").translate(BYTE_LETTERS))] if word else next(others).ids
+        for p, word in zip(pieces, is_word, strict=True)
+    ]
+
+
+class PieceIds:
+    """Ids of pieces encoded so far, by the hash of the piece. Holds 2 million pieces at most, then
+    starts afresh with the current ones."""
+
+    limit = 2_000_000
+
+    def __init__(self, memory: dict):
+        self.memory = memory  # hashes (ascending), first, size, ids
+
+    def look_up(self, tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(first, size) of every distinct piece in the returned ids."""
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1]
+        raw = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        hashes = span_hashes(prefix_sums(raw), ends[:-1], ends[1:])
+        empty = {"hashes": np.zeros(0, np.uint64), "first": np.zeros(0, np.int64), "size": np.zeros(0, np.int32), "ids": np.zeros(0, np.uint32)}
+        known = self.memory or empty
+        if len(known["hashes"]) > self.limit:
+            known = empty
+        place = np.searchsorted(known["hashes"], hashes)
+        new = np.flatnonzero(np.append(known["hashes"], np.uint64(0))[place] != hashes)
+        encoded = _encode_pieces(tokenizer, pieces.take(pa.array(new)).cast(pa.large_string()).to_pylist())
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
+        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
+        order = np.argsort(merged := np.concatenate([known["hashes"], hashes[new]]))
+        first = np.concatenate([known["first"], len(known["ids"]) + np.cumsum(sizes) - sizes])
+        self.memory.update(
+            hashes=merged[order],
+            first=first[order],
+            size=np.concatenate([known["size"], sizes])[order],
+            ids=np.concatenate([known["ids"], flat]),
+        )
+        place = np.searchsorted(self.memory["hashes"], hashes)
+        return self.memory["first"][place], self.memory["size"][place], self.memory["ids"]
+
+
+def encode_texts(tokenizer, known: PieceIds, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(ids, ids per text) of whole texts. Each distinct piece between cuts is encoded once."""
     cuts = word_cuts(raw, offsets)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(raw))])
-    known = pieces.dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(known.dictionary.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-    encoded = [e.ids for e in encoded]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-    index = known.indices.to_numpy()
-    first = np.cumsum(sizes) - sizes
-    ids = flat[ragged_positions(first[index], sizes[index])]
-    total = np.append(0, np.cumsum(sizes[index]))
-    return ids, np.diff(total[np.searchsorted(cuts, offsets)])
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(raw))]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    first, size, ids = known.look_up(tokenizer, pieces.dictionary)
+    index = pieces.indices.to_numpy()
+    total = np.append(0, np.cumsum(size[index]))
+    return ids[ragged_positions(first[index], size[index])], np.diff(total[np.searchsorted(cuts, offsets)])
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | None = None, end_id: int = END_ID) -> None:
@@ -120,6 +181,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
     it the environment variable TOKENIZER_DIR counts.
     """
 
+    # Every Python worker keeps its copy of a broadcast value from task to task, and with it the ids
+    # of the pieces it has met.
+    memory = documents.sparkSession.sparkContext.broadcast({})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from pyspark import TaskContext
@@ -130,7 +195,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
         shard, block = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, raw, offsets in text_slices(batch, max_bytes=16 << 20):
-                ids, sizes = encode_texts(tokenizer, raw, offsets)
+                ids, sizes = encode_texts(tokenizer, PieceIds(memory.value), raw, offsets)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 words, run_words, escapes = pack(ids)
                 fields = (

@@ -106,8 +106,9 @@ def contamination(
     lengths = sorted(r[0] for r in keys.select("span_length").distinct().collect())
     known = None
     if keys.limit(FILTER_FINGERPRINTS + 1).count() <= FILTER_FINGERPRINTS:
-        found = keys.toPandas()
-        known = {n: np.sort(found.fingerprint[found.span_length == n].to_numpy().view(np.uint64)) for n in lengths}
+        found = keys.toArrow()
+        of_length, fingerprints = found["span_length"].to_numpy(), found["fingerprint"].to_numpy().view(np.uint64)
+        known = {n: np.sort(fingerprints[of_length == n]) for n in lengths}
     shared = documents.sparkSession.sparkContext.broadcast(known)
 
     def document_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -200,11 +200,11 @@ def repeated_stretches(documents: DataFrame, span: int = SPAN_BYTES, gram: int =
     ranges = max(1, -(-total // passes // SEGMENTS_PER_RANGE))
     results = []
     for i in range(passes):
-        part = repeated.where(F.pmod(F.xxhash64("core"), F.lit(passes)) == i).toPandas()
-        cores = part["core"].to_numpy(np.int64).view(np.uint64)
+        part = repeated.where(F.pmod(F.xxhash64("core"), F.lit(passes)) == i).toArrow()
+        cores = part["core"].to_numpy().view(np.uint64)
         order = np.argsort(cores)
         found = written(
-            _segments_of_cores(keyed, cores[order], part["same"].to_numpy(bool)[order], ranges, span, gram), "repeated-segments"
+            _segments_of_cores(keyed, cores[order], part["same"].to_numpy()[order], ranges, span, gram), "repeated-segments"
         )
         inner = _compare_ranges(found.where("range is not null").select("range", "shared", "sizes", "rests", "counts"), ranges, span)
         places = found.where("row_key is not null")

@@ -157,10 +157,10 @@ def _shared_in_prefix(texts: DataFrame, shared: DataFrame) -> DataFrame:
     passes = max(1, -(-shared.count() // SHINGLES_PER_PASS))
     found = None
     for i in range(passes):
-        part = shared.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == i).toPandas()
-        known = part["shingle"].to_numpy(np.int64).view(np.uint64)
+        part = shared.where(F.pmod(F.xxhash64("shingle"), F.lit(passes)) == i).toArrow()
+        known = part["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(known)
-        sent = texts.sparkSession.sparkContext.broadcast((known[order], part["n"].to_numpy(np.int32)[order]))
+        sent = texts.sparkSession.sparkContext.broadcast((known[order], part["n"].to_numpy()[order]))
 
         def pick(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known, counts = sent.value

@@ -140,7 +140,7 @@ def token_counts(documents: DataFrame, pieces: list[tuple[str, float]] | None =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = PieceAutomaton(*shared.value)
         for batch in batches:
-            for rows, raw, offsets in text_slices(batch, max_bytes=8 << 20):
+            for rows, raw, offsets in text_slices(batch, max_bytes=4 << 20):
                 space = raw == 32
                 cut = np.zeros(len(raw) + 1, bool)
                 cut[1:-1] = space[1:] & ~space[:-1]

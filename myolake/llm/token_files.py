@@ -128,10 +128,10 @@ def _encode_pieces(tokenizer, pieces: list[str]) -> list[list[int]]:
 
 
 class PieceIds:
-    """Ids of pieces encoded so far, by the hash of the piece. Holds 2 million pieces at most, then
+    """Ids of pieces encoded so far, by the hash of the piece. Holds a million pieces at most, then
     starts afresh with the current ones."""
 
-    limit = 2_000_000
+    limit = 1_000_000
 
     def __init__(self, memory: dict):
         self.memory = memory  # hashes (ascending), first, size, ids
@@ -150,12 +150,13 @@ class PieceIds:
         encoded = _encode_pieces(tokenizer, pieces.take(pa.array(new)).cast(pa.large_string()).to_pylist())
         sizes = np.fromiter(map(len, encoded), np.int32, len(encoded))
         flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-        order = np.argsort(merged := np.concatenate([known["hashes"], hashes[new]]))
-        first = np.concatenate([known["first"], len(known["ids"]) + np.cumsum(sizes) - sizes])
+        order = np.argsort(hashes[new])
+        place = np.searchsorted(known["hashes"], hashes[new][order])
+        first = len(known["ids"]) + np.cumsum(sizes) - sizes
         self.memory.update(
-            hashes=merged[order],
-            first=first[order],
-            size=np.concatenate([known["size"], sizes])[order],
+            hashes=np.insert(known["hashes"], place, hashes[new][order]),
+            first=np.insert(known["first"], place, first[order]),
+            size=np.insert(known["size"], place, sizes[order]),
             ids=np.concatenate([known["ids"], flat]),
         )
         place = np.searchsorted(self.memory["hashes"], hashes)
@@ -194,7 +195,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
         tokenizer.encode_special_tokens = True
         shard, block = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, raw, offsets in text_slices(batch, max_bytes=16 << 20):
+            for rows, raw, offsets in text_slices(batch, max_bytes=4 << 20):
                 ids, sizes = encode_texts(tokenizer, PieceIds(memory.value), raw, offsets)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 words, run_words, escapes = pack(ids)

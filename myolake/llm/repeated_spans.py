@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from myolake.llm.byte_kernels import prefix_sums, span_hashes, text_slices
 from myolake.llm.string_runs import decode_run, front_code, merge_runs
-from myolake.llm.tables import narrow, written
+from myolake.llm.tables import written
 
 SPAN_BYTES = 200
 GRAM_BYTES = 32
@@ -30,8 +30,6 @@ CORES_PER_PASS = 4_000_000
 # A task sends its sorted segments when it holds this many.
 RUN_SEGMENTS = 50_000
 SEGMENTS_PER_RANGE = 20_000
-# Texts with repeated spans that fit on every executor; more are joined by a shuffle.
-BROADCAST_TEXTS = 200_000
 
 # Bits of a packed value that hold a gram's position within a batch slice.
 POSITION_BITS = 28
@@ -258,7 +256,7 @@ def without_repeats(documents: DataFrame, span: int = SPAN_BYTES, gram: int = GR
                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
                 )
 
-    texts = narrow(_row_keys(documents), found, "row_key", "left", BROADCAST_TEXTS)
+    texts = _row_keys(documents).join(found, "row_key", "left")
     return texts.select(F.col("doc_id").cast("long"), "text", "stretches").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

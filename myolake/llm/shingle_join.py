@@ -34,6 +34,8 @@ from myolake.llm.components import connected_components
 from myolake.llm.tables import narrow, written
 
 SHINGLE_WORDS = 5
+# Prefixes are long enough for partners to share one shingle in this many of a text's.
+SHARED_PART = 5
 # Shingles in the prefixes of more texts than this count as frequent.
 FREQUENT = 50
 # Shared shingles sent to all tasks at once (48 MB); more of them take further passes.
@@ -68,12 +70,12 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS) -
 
 def _certain_shared(n: np.ndarray) -> np.ndarray:
     """k of a text: how many shared shingles its prefix is made long enough for."""
-    return 1 + n // 10
+    return 1 + n // SHARED_PART
 
 
 def _least_shared(n: np.ndarray) -> np.ndarray:
     """How many shingles a text's prefix shares with any partner's; that can have 3/4 of its size."""
-    return 1 + -(-3 * n // 4) // 10
+    return 1 + -(-3 * n // 4) // SHARED_PART
 
 
 def _prefixes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -189,15 +191,15 @@ def _shared_in_prefix(texts: DataFrame, shared: DataFrame) -> DataFrame:
         found = part if found is None else found.union(part)
     if passes > 1:
         found = found.groupBy("row_key", "n_shingles").agg(F.flatten(F.collect_list("shared")).alias("shared"))
-        found = found.where(F.size("shared") > F.ceil(F.col("n_shingles") * 0.75) / 10)
+        found = found.where(F.size("shared") > F.floor(F.ceil(F.col("n_shingles") * 0.75) / SHARED_PART))
     return found
 
 
 def _index_keys(candidates: DataFrame, combine: bool) -> DataFrame:
-    """(row_key, key) for the index.
+    """(row_key, n_shingles, key) for the index.
 
     Without ``combine`` the keys are single shingles, rarest first, just enough of them that
-    partners share one. With it, every rare shingle is a key, and frequent ones are combined: they
+    partners share one. With it, the rare ones among these are keys, and frequent ones are combined: they
     are dealt into fewer cells than partners have shingles in common, so two common ones fall
     into one cell, and all pairs within a cell are keys. The number of cells is a power of two that
     depends on the text's size; as a partner's may be the next one, each text uses two of them.
@@ -212,15 +214,20 @@ def _index_keys(candidates: DataFrame, combine: bool) -> DataFrame:
                 if not combine:
                     out = [shingle[np.lexsort((shingle, count))][: len(shingle) - least + 1]]
                 else:
-                    out = [shingle[count <= FREQUENT]]
-                    frequent = np.sort(shingle[count > FREQUENT])
+                    first = np.lexsort((shingle, count))[: len(shingle) - least + 1]
+                    out = [shingle[first][count[first] <= FREQUENT]]
+                    # Partners that share frequent shingles alone have one among these first ones.
+                    frequent = np.sort(shingle[count > FREQUENT]) if count[first].max(initial=0) > FREQUENT else shingle[:0]
                     cells = 1 << (least - 1).bit_length() - 1 if least > 1 else 0
                     for m in {cells, cells // 2}:
                         out.extend(_cell_pairs(frequent, m) if m else [frequent])
                 found = np.concatenate(out)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), row_key)), pa.array(found)], ["row_key", "key"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), row_key)), pa.array(np.full(len(found), n)), pa.array(found)],
+                    ["row_key", "n_shingles", "key"],
+                )
 
-    return candidates.mapInArrow(keys, "row_key long, key long")
+    return candidates.mapInArrow(keys, "row_key long, n_shingles long, key long")
 
 
 def _cell_pairs(shingles: np.ndarray, cells: int) -> Iterator[np.ndarray]:
@@ -257,6 +264,17 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _alike_in_prefix(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs that have as many prefix shingles in common as partners must; far less is compared than
+    the whole sets."""
+    prefixes = candidates.select("row_key", "n_shingles", F.col("shared.shingle").alias("prefix"))
+    common = F.size(F.array_intersect("left", "right"))
+    return (
+        pairs.join(prefixes.toDF("a", "left_n", "left"), "a").join(prefixes.toDF("b", "right_n", "right"), "b")
+        .where(common >= 1 + F.floor(F.least("left_n", "right_n") / SHARED_PART)).select("a", "b")
+    )
+
+
 def _whole_sets(texts: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -273,10 +291,16 @@ def _with_groups(keys: DataFrame, groups: DataFrame | None) -> DataFrame:
     if groups is None:
         return keys.withColumn("group", F.col("row_key"))
     return keys.join(groups.toDF("row_key", "component"), "row_key", "left").select(
-        "row_key", "key", F.coalesce("component", "row_key").alias("group")
+        "row_key", "n_shingles", "key", F.coalesce("component", "row_key").alias("group")
     )
 
 
+def _keys_of_several_groups(keys: DataFrame) -> DataFrame:
+    """The rows whose key occurs in more than one group."""
+    several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    return keys.join(several.select("key"), "key")
+
+
 def linked_texts(texts: DataFrame, ranges: int) -> DataFrame:
     """(node, component) over the row keys of texts that have a partner among the others."""
     shared = written(_shared_shingles(texts, ranges), "shared-shingles")
@@ -296,12 +320,17 @@ def linked_texts(texts: DataFrame, ranges: int) -> DataFrame:
         links = found if links is None else links.union(found)
         groups = written(connected_components(links), "text-groups")
 
-    # All pairs of texts that share a key and are not in one group yet.
-    keys = written(_with_groups(_index_keys(candidates, combine=True).distinct(), groups), "index-keys")
-    mixed = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
-    open_keys = written(keys.join(mixed, "key"), "open-keys")
-    other = open_keys.toDF("key", "b", "other_group")
-    pairs = open_keys.withColumnRenamed("row_key", "a").join(other, "key").where("group < other_group").select("a", "b").distinct()
+    # All pairs of texts that share a key and are not in one group yet. Partners share a single key
+    # too, so only texts that do with another group need the full index.
+    still_open = _keys_of_several_groups(_with_groups(single, groups)).select("row_key").distinct()
+    unsettled = written(candidates.join(still_open, "row_key"), "unsettled-texts")
+    open_keys = written(
+        _keys_of_several_groups(_with_groups(_index_keys(unsettled, combine=True), groups)), "open-keys"
+    )
+    other = open_keys.select("key", F.col("row_key").alias("b"), F.col("n_shingles").alias("other_n"), F.col("group").alias("other_group"))
+    near_size = "4 * least(n_shingles, other_n) >= 3 * greatest(n_shingles, other_n)"
+    pairs = open_keys.join(other, "key").where(f"group < other_group and {near_size}").select(F.col("row_key").alias("a"), "b").distinct()
+    pairs = _alike_in_prefix(pairs, candidates)
     return connected_components(links.union(written(_verified(pairs, sets), "text-links")))
 
 

@@ -27,7 +27,7 @@ def canonical_lines(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
     for spelling, usual in SAME_MEANING:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
-    lines = F.transform(F.split(plain, "\n"), F.trim)
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
     return F.filter(lines, lambda line: (line != "") & ~_is_copyright_line(line))
 
 

@@ -43,4 +43,10 @@ def accuracy_label(share: Column) -> Column:
 
 def date_label(ts: Column) -> Column:
     """US display form in UTC, such as ``Jan 19, 2024, 12:00 AM``."""
-    return F.date_format(ts, "MMM d, yyyy, hh:mm a")
+    # The day and the clock are rendered apart, so that no step goes through the session's time zone.
+    time = ts.cast("timestamp_ntz")
+    day = F.date_format(F.to_date(time), "MMM d, yyyy")
+    clock = F.concat(
+        F.lpad(((F.hour(time) + 11) % 12 + 1).cast("string"), 2, "0"), F.lit(":"), F.lpad(F.minute(time).cast("string"), 2, "0")
+    )
+    return F.concat(day, F.lit(", "), clock, F.when(F.hour(time) < 12, F.lit(" AM")).otherwise(F.lit(" PM")))

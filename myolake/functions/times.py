@@ -72,11 +72,10 @@ def parse_report_time(c: Column, as_of: Column) -> Column:
 
 def iso_text(c: Column) -> Column:
     """Zoneless ISO rendering: ``yyyy-MM-ddTHH:mm:ss`` plus six fraction digits when non-zero."""
-    whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(c, "SSSSSS")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(
-        micros == "000000", whole
-    ).otherwise(F.concat(whole, F.lit("."), micros))
+    # The text of a zoneless time has no zone in it; date_format would pass it through the session's.
+    text = F.replace(c.cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+    fraction = F.regexp_extract(text, r"\.([0-9]+)$", 1)
+    return F.when(fraction == "", text).otherwise(F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def as_of_literal(as_of: str) -> Column:

@@ -51,20 +51,19 @@ def customer_messages(messages: DataFrame, topic: str = CUSTOMERS_TOPIC) -> Data
 def _signed_from_hex(h: Column) -> Column:
     """Decimal text of a big-endian two's-complement integer given as upper-case hex.
 
-    Redundant sign bytes are dropped first; more than 8 significant bytes yields null.
+    Redundant sign bytes are dropped first; more than 15 significant bytes (over 36 digits) yield null.
     """
     negative = h.rlike("^[89A-F]")
-    positive_digits = F.regexp_replace(h, "^(00)+", "")
-    negative_digits = F.regexp_replace(h, "^(FF)+(?=[89A-F])", "")
-    complement = F.translate(negative_digits, "0123456789ABCDEF", "FEDCBA9876543210")
-    positive_text = F.when(positive_digits == "", F.lit("0")).otherwise(F.conv(positive_digits, 16, 10))
-    negative_text = F.concat(
-        F.lit("-"), (F.conv(complement, 16, 10).cast("decimal(20,0)") + F.lit(1)).cast("string")
-    )
-    return (
-        F.when(negative & (F.length(negative_digits) <= 16), negative_text)
-        .when(~negative & (F.length(positive_digits) <= 16), positive_text)
-    )
+    complement = F.translate(h, "0123456789ABCDEF", "FEDCBA9876543210")
+    digits = F.regexp_replace(F.when(negative, complement).otherwise(h), "^0+", "")
+    padded = F.lpad(digits, 32, "0")
+
+    def half(start: int) -> Column:
+        return F.conv(F.substring(padded, start, 16), 16, 10).cast("decimal(20,0)")
+
+    magnitude = (half(1).cast("decimal(17,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)") + half(17)).cast("decimal(38,0)")
+    text = F.when(negative, F.concat(F.lit("-"), (magnitude + F.lit(1)).cast("string"))).otherwise(magnitude.cast("string"))
+    return F.when(F.length(digits) <= 30, text)
 
 
 def _barrier(df: DataFrame) -> DataFrame:

@@ -64,6 +64,5 @@ def table_row_counts(spark: SparkSession, tables: dict[str, "str | Callable[[],
             table = source() if callable(source) else spark.read.parquet(source)
             rows.append((name, table.count(), None))
         except Exception as exc:
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((name, None, message[:500] or type(exc).__name__))
+            rows.append((name, None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(rows, ROW_COUNT_SCHEMA)

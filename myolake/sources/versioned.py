@@ -1,10 +1,11 @@
 """A table that changes by whole new versions, never by overwriting the version being read.
 
-Each version is a Parquet folder ``<root>/v=<n>``; a small log ``<root>/_versions`` records the
+Each attempt to write a version is a Parquet folder of its own; a small log ``<root>/_versions`` records the
 committed ones. A reader takes the greatest committed version, so a run that fails part-way
-leaves the previous version readable, and a rerun of version ``n`` rewrites only ``v=<n>``.
+leaves all committed versions readable, and so does a failed rerun of the newest one.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,12 @@ class VersionedTable:
         return 0 if found is None else found[0] + 1
 
     def write(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as version ``version`` and commit it to the log."""
-        path = f"{self.root}/v={version:012d}"
-        df.write.mode("overwrite").parquet(path)
+        """Write ``df`` as version ``version`` and commit it to the log.
+
+        Every attempt has a folder of its own, so a replay that fails leaves the committed one whole.
+        """
+        path = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
         self.spark.createDataFrame([(version, path)], _LOG_SCHEMA).write.mode("append").parquet(self.log_path)
         return path
 

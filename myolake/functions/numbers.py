@@ -17,13 +17,23 @@ UINT32_MAX = 4294967295
 
 
 def truncated_integer_or_zero(c: Column) -> Column:
-    """ASCII decimal text truncated toward zero; anything else (null included) is 0."""
+    """ASCII decimal text truncated toward zero; anything else (null included) is 0.
+
+    Fractions are cut from the text's own digits: a cast to a decimal would round a long one up.
+    """
     text = strip_space(c)
-    value = try_cast(text, "decimal(38,10)")
-    as_long = try_cast(value, "bigint")
-    return F.when(text.rlike(ASCII_NUMBER), F.coalesce(as_long, F.lit(0).cast("bigint"))).otherwise(
-        F.lit(0).cast("bigint")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(text, r"\.([0-9]*)", 1)
+    exponent = F.when(text.rlike("[eE]"), try_cast(F.regexp_extract(text, r"[eE](.*)$", 1), "int")).otherwise(0)
+    digits = F.regexp_replace(F.concat(whole, fraction), "^0+", "")
+    # Digits before the point once leading zeros are gone; more than 19 do not fit 64 bits.
+    kept = F.length(digits) - F.length(fraction) + exponent.cast("bigint")
+    shifted = F.when(kept.between(1, 19), F.rpad(digits, kept.cast("int"), F.lit("0")))
+    value = F.when(text.rlike(r"^[+-]?[0-9]+$"), try_cast(text, "bigint")).when(
+        text.rlike(ASCII_NUMBER), try_cast(F.concat(sign, shifted), "bigint")
     )
+    return F.coalesce(value, F.lit(0).cast("bigint"))
 
 
 def unsigned_32(c: Column) -> Column:
@@ -37,8 +47,7 @@ def decimal_5_2(c: Column) -> Column:
     """Plain decimal text rounded half away from zero to two places; null if it is not such text
     or does not fit decimal(5,2)."""
     text = strip_space(c)
-    rounded = F.round(try_cast(text, "decimal(38,18)"), 2)
-    return F.when(text.rlike(PLAIN_DECIMAL), try_cast(rounded, "decimal(5,2)"))
+    return F.when(text.rlike(PLAIN_DECIMAL), try_cast(text, "decimal(5,2)"))
 
 
 def header_user_id(c: Column) -> Column:

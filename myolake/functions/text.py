@@ -51,3 +51,20 @@ def ascii_digits(c: Column) -> Column:
 def try_cast(c: Column, dtype: str) -> Column:
     """Cast that yields null instead of failing on a value that does not convert."""
     return c.try_cast(dtype)
+
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_object(c: Column) -> Column:
+    """Fields of text that is exactly one standard JSON object, as a map of name to value text; else null.
+
+    Spark's JSON functions stop after the first value and ignore what follows. Here the text is
+    the first element of an array closed by a mark that depends on the text, so only a complete
+    object with nothing behind it leaves two elements with the mark last.
+    """
+    mark = F.xxhash64(c).cast("string")
+    wrapped = F.concat(F.lit("["), c, F.lit(',{"end":"'), mark, F.lit('"}]'))
+    found = F.from_json(wrapped, "array<map<string,string>>", STRICT_JSON)
+    complete = F.ltrim(c, F.lit(" \t\r\n")).startswith("{") & (F.size(found) == 2)
+    return F.when(complete & (F.get(found, F.lit(1))["end"] == mark), F.get(found, F.lit(0)))

@@ -12,7 +12,8 @@ time, so a late or replayed old change never beats a newer one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from myolake.functions.text import try_cast
+from myolake.functions.text import json_object, try_cast
+from myolake.operators.barrier import barrier
 from myolake.schemas import DIM_COLUMNS
 
 CUSTOMERS_TOPIC = "dbz.public.customers"
@@ -21,7 +22,6 @@ IMAGE_SCHEMA = (
     "id bigint, name string, email string, age string, gender string, country string, "
     "address string, phone string, op string, __deleted string"
 )
-ENVELOPE_SCHEMA = "before string, after string, op string"
 CONNECT_DECIMAL_SCHEMA = "scale int, value string"
 
 # Numeric text as JSON numbers or strings carry it: sign, digits, fraction, exponent.
@@ -49,27 +49,35 @@ def customer_messages(messages: DataFrame, topic: str = CUSTOMERS_TOPIC) -> Data
 
 
 def _signed_from_hex(h: Column) -> Column:
-    """Decimal text of a big-endian two's-complement integer given as upper-case hex.
+    """Decimal text of a big-endian two's-complement integer of any length, given as upper-case hex.
 
-    Redundant sign bytes are dropped first; more than 15 significant bytes (over 36 digits) yield null.
+    The number is kept in base 10^9, lowest part first, and takes in six hex digits at a time.
     """
+    base = F.lit(10**9)
     negative = h.rlike("^[89A-F]")
-    complement = F.translate(h, "0123456789ABCDEF", "FEDCBA9876543210")
-    digits = F.regexp_replace(F.when(negative, complement).otherwise(h), "^0+", "")
-    padded = F.lpad(digits, 32, "0")
-
-    def half(start: int) -> Column:
-        return F.conv(F.substring(padded, start, 16), 16, 10).cast("decimal(20,0)")
+    # A negative number is -(complement + 1); the 1 goes to the last six digits.
+    digits = F.when(negative, F.translate(h, "0123456789ABCDEF", "FEDCBA9876543210")).otherwise(h)
+    padded = F.lpad(digits, (F.ceil(F.length(h) / 6) * 6).cast("int"), F.lit("0"))
+    sixes = F.regexp_extract_all(padded, F.lit("(.{6})"), F.lit(1))
+    chunks = F.transform(
+        sixes,
+        lambda six, i: F.conv(six, 16, 10).cast("bigint") + F.when(negative & (i == F.size(sixes) - 1), 1).otherwise(0),
+    )
 
-    magnitude = (half(1).cast("decimal(17,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)") + half(17)).cast("decimal(38,0)")
-    text = F.when(negative, F.concat(F.lit("-"), (magnitude + F.lit(1)).cast("string"))).otherwise(magnitude.cast("string"))
-    return F.when(F.length(digits) <= 30, text)
+    def take_in(parts: Column, chunk: Column) -> Column:
+        def step(state: Column, part: Column) -> Column:
+            total = part * (1 << 24) + state["carry"]
+            return F.struct(
+                F.call_function("div", total, base).alias("carry"),
+                F.concat(state["parts"], F.array(total % base)).alias("parts"),
+            )
 
+        start = F.struct(chunk.alias("carry"), F.array().cast("array<bigint>").alias("parts"))
+        return F.aggregate(parts, start, step, lambda state: F.concat(state["parts"], F.array(state["carry"])))
 
-def _barrier(df: DataFrame) -> DataFrame:
-    """Pass rows through a generator so that later filters are not pushed below the parsing
-    projections (pushing would inline, and so repeat, every JSON parse into the filter)."""
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
+    parts = F.aggregate(chunks, F.array().cast("array<bigint>"), take_in)
+    text = F.array_join(F.transform(F.reverse(parts), lambda part: F.lpad(part.cast("string"), 9, "0")), "")
+    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), F.regexp_replace(text, "^0+(?=.)", ""))
 
 
 def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
@@ -85,23 +93,23 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         "kafka_offset",
         "msg_ts",
         "value",
-        F.json_object_keys(value).alias("_keys"),
-        F.from_json(value, ENVELOPE_SCHEMA).alias("_env"),
+        json_object(value).alias("_fields"),
     )
+    fields = F.col("_fields")
     is_envelope = F.coalesce(
-        F.array_contains("_keys", "before") | F.array_contains("_keys", "after"), F.lit(False)
+        F.map_contains_key(fields, "before") | F.map_contains_key(fields, "after"), F.lit(False)
     )
-    envelope_delete = F.coalesce(F.col("_env.op") == "d", F.lit(False))
+    envelope_delete = F.coalesce(fields["op"] == "d", F.lit(False))
     image = envelope.select(
         "kafka_partition",
         "kafka_offset",
         "msg_ts",
         "value",
-        F.col("_keys").isNotNull().alias("_is_object"),
+        fields.isNotNull().alias("_is_object"),
         is_envelope.alias("_is_envelope"),
         envelope_delete.alias("_envelope_delete"),
         F.from_json(
-            F.when(is_envelope, F.when(envelope_delete, F.col("_env.before")).otherwise(F.col("_env.after"))).otherwise(
+            F.when(is_envelope, F.when(envelope_delete, fields["before"]).otherwise(fields["after"])).otherwise(
                 value
             ),
             IMAGE_SCHEMA,
@@ -116,16 +124,12 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     unscaled_bytes = F.try_to_binary(F.col("_connect.value"), F.lit("base64"))
     with_bytes = with_age.select("*", F.hex(unscaled_bytes).alias("_hex"))
     scientific = F.concat(_signed_from_hex(F.col("_hex")), F.lit("E"), (-F.col("_connect.scale")).cast("string"))
-    exact = (
-        F.when(
-            F.col("_connect").isNotNull(),
-            F.when(
-                F.col("_connect.scale").isNotNull() & (F.length("_hex") > 0), try_cast(scientific, "decimal(38,18)")
-            ),
-        )
-        .when(F.col("_age_text").rlike(NUMERIC_TEXT), try_cast(F.col("_age_text"), "decimal(38,18)"))
-    )
-    with_exact = with_bytes.select("*", try_cast(F.round(exact, 2), "decimal(5,2)").alias("_age_value"))
+    # Text goes to two places in one step, so no digit is rounded twice.
+    exact = F.when(
+        F.col("_connect").isNotNull(),
+        F.when(F.col("_connect.scale").isNotNull() & (F.length("_hex") > 0), try_cast(scientific, "decimal(5,2)")),
+    ).when(F.col("_age_text").rlike(NUMERIC_TEXT), try_cast(F.col("_age_text"), "decimal(5,2)"))
+    with_exact = with_bytes.select("*", exact.alias("_age_value"))
 
     img = F.col("_img")
     age = F.when(img["age"].isNull(), F.lit(0).cast("decimal(5,2)")).otherwise(F.col("_age_value"))
@@ -153,7 +157,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         as_of.alias("updated_at"),
         F.col("kafka_offset").alias("seq"),
     )
-    return _barrier(classified)
+    return barrier(classified)
 
 
 def decoded_versions(classified: DataFrame) -> DataFrame:

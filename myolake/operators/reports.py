@@ -149,8 +149,9 @@ def report_staleness(stored: DataFrame, latest: DataFrame) -> DataFrame:
     row per user. A report belongs to the user its object name carries. ``days_behind`` counts
     days from the report's ``last_activity`` to the newest ``report_date`` (null when the user has
     no daily row). A report is ``stale`` when a newer date exists or the newest daily row was
-    written after the report was generated (a re-run of a day). Stored reports are never updated
-    by view requests, so this lists what a forced refresh would change.
+    written after the report was generated (a re-run of a day), and also when the user has a daily
+    row but one of the report's times is null (missing or unreadable), since nothing shows that it
+    is current. Stored reports are never updated by view requests, so this lists what a forced refresh would change.
     """
     newest = latest.select(
         object_name(F.col("user_id")).alias("object_name"),
@@ -162,6 +163,7 @@ def report_staleness(stored: DataFrame, latest: DataFrame) -> DataFrame:
     )
     behind = F.datediff(F.col("newest_report_date"), F.to_date("last_activity"))
     stale = (behind > 0) | (F.col("newest_created_at") > F.col("report_generated_at"))
+    undated = F.col("last_activity").isNull() | F.col("report_generated_at").isNull()
     return joined.select(
         "object_name",
         "last_activity",
@@ -169,7 +171,7 @@ def report_staleness(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "newest_report_date",
         "newest_created_at",
         behind.alias("days_behind"),
-        F.coalesce(stale, F.lit(False)).alias("stale"),
+        (F.col("newest_report_date").isNotNull() & (undated | F.coalesce(stale, F.lit(False)))).alias("stale"),
     )
 
 
@@ -210,7 +212,3 @@ def times_to_iso(reports: DataFrame) -> DataFrame:
         iso_text(F.col("last_activity")).alias("last_activity_iso"),
         iso_text(F.col("report_generated_at")).alias("report_generated_at_iso"),
     )
-
-
-def report_columns(df: DataFrame) -> DataFrame:
-    return df.select(*REPORT_COLUMNS)

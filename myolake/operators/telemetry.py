@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from myolake.functions.numbers import decimal_5_2, truncated_integer_or_zero, unsigned_32
 from myolake.functions.text import empty_if_null
 from myolake.functions.times import parse_signal_time
+from myolake.operators.barrier import barrier
 
 PARTIAL_COLUMNS = (
     "user_id",
@@ -136,13 +137,12 @@ def muscle_distinct(telemetry: DataFrame) -> DataFrame:
 def join_live_customers(telemetry: DataFrame, live_dim: DataFrame) -> DataFrame:
     """Every signal of a live customer, with the customer's attributes.
 
-    The dimension has one row per id, so no signal is multiplied. The join is left to the
-    planner: adaptive execution broadcasts the dimension when its measured size allows and
-    otherwise splits the hot user's partition of the signal side (skew join).
+    The dimension has one row per id, so no signal is multiplied. It is broadcast when its size
+    allows. Otherwise both sides are shuffled, and adaptive execution splits the hot user's
+    partition: it does so only when each side comes straight from a shuffle, hence the barrier
+    behind the dimension's own aggregation.
     """
-    dim = live_dim.select(
-        F.col("id").alias("user_id"), "name", "age", "gender", "email", "country"
-    )
+    dim = barrier(live_dim.select(F.col("id").alias("user_id"), "name", "age", "gender", "email", "country"))
     return telemetry.join(dim, "user_id", "inner")
 
 

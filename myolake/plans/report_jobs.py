@@ -14,7 +14,9 @@ from myolake.sources.report_docs import ReportStore, import_reports, report_obje
 
 
 def _now() -> Column:
-    return F.current_timestamp().cast("timestamp_ntz")
+    """The time in UTC, whatever the session's zone, so that the newest object is the last written."""
+    since_1970 = F.make_dt_interval(secs=(F.unix_micros(F.current_timestamp()).cast("decimal(20,0)") / 1000000))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
 
 
 def fresh_reports(
@@ -46,7 +48,7 @@ def view_reports(
     in ``<run_path>/failed``."""
     ids = rep.requested_ids(requests, rep.VIEW_ROUTE).select(F.col("user_id").alias("request_user_id"))
     named = ids.withColumn("object_name", rep.object_name(F.col("request_user_id")))
-    objects = store.objects()
+    objects = store.objects(named)
     present = named.join(objects, "object_name", "inner")
 
     stored = import_reports(present, as_of, keep=("request_user_id",)).select(
@@ -86,7 +88,7 @@ def publish_reports(
     or not), ``stored`` when a fresh report with data was written, ``no_data`` otherwise."""
     ids = rep.requested_ids(requests, rep.PUBLISH_ROUTE)
     named = ids.withColumn("object_name", rep.object_name(F.col("user_id")))
-    names = store.objects().select("object_name")
+    names = store.objects(named).select("object_name")
     linked = named.join(names, "object_name", "left_semi").select("user_id", F.lit("linked").alias("status"))
     missing = named.join(names, "object_name", "left_anti").select("user_id")
     fresh = rep.assemble_reports(missing, live_dim, rep.latest_report_per_user(daily), as_of, no_data_message)

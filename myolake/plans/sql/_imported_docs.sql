@@ -10,6 +10,16 @@ doc_times AS (
     FROM doc_json
     WHERE j IS NOT NULL
 ),
+doc_read AS (
+    SELECT *,
+        CASE WHEN la.y <> '' AND coalesce(TRY_CAST(nullif(la.s, '') AS INTEGER), 0) < 60 THEN TRY_CAST(
+            la.y || '-' || la.mo || '-' || la.d || ' ' || coalesce(nullif(la.h, ''), '00') || ':' || coalesce(nullif(la.mi, ''), '00')
+            || ':' || coalesce(nullif(la.s, ''), '00') || '.' || rpad(left(la.f, 6), 6, '0') AS TIMESTAMP) END AS read_last_activity,
+        CASE WHEN ga.y <> '' AND coalesce(TRY_CAST(nullif(ga.s, '') AS INTEGER), 0) < 60 THEN TRY_CAST(
+            ga.y || '-' || ga.mo || '-' || ga.d || ' ' || coalesce(nullif(ga.h, ''), '00') || ':' || coalesce(nullif(ga.mi, ''), '00')
+            || ':' || coalesce(nullif(ga.s, ''), '00') || '.' || rpad(left(ga.f, 6), 6, '0') AS TIMESTAMP) END AS read_report_generated_at
+    FROM doc_times
+),
 imported AS (
     SELECT
         object_name,
@@ -22,15 +32,9 @@ imported AS (
         coalesce(CASE WHEN json_type(j, '$.average_session_time') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (j->>'average_session_time')::DOUBLE END, 0.0) AS average_session_time,
         coalesce(j->>'muscle_groups', '') AS muscle_groups,
         coalesce(CASE WHEN json_type(j, '$.average_accuracy') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN (j->>'average_accuracy')::DOUBLE END, 0.0) AS average_accuracy,
-        coalesce(CASE WHEN la.y <> '' AND coalesce(TRY_CAST(nullif(la.s, '') AS INTEGER), 0) < 60 THEN TRY_CAST(
-            la.y || '-' || la.mo || '-' || la.d || ' ' || coalesce(nullif(la.h, ''), '00') || ':' || coalesce(nullif(la.mi, ''), '00')
-            || ':' || coalesce(nullif(la.s, ''), '00') || '.' || rpad(left(la.f, 6), 6, '0') AS TIMESTAMP) END,
-            TIMESTAMP '2024-04-01 00:00:00') AS last_activity,
-        coalesce(CASE WHEN ga.y <> '' AND coalesce(TRY_CAST(nullif(ga.s, '') AS INTEGER), 0) < 60 THEN TRY_CAST(
-            ga.y || '-' || ga.mo || '-' || ga.d || ' ' || coalesce(nullif(ga.h, ''), '00') || ':' || coalesce(nullif(ga.mi, ''), '00')
-            || ':' || coalesce(nullif(ga.s, ''), '00') || '.' || rpad(left(ga.f, 6), 6, '0') AS TIMESTAMP) END,
-            TIMESTAMP '2024-04-01 00:00:00') AS report_generated_at,
+        coalesce(read_last_activity, TIMESTAMP '2024-04-01 00:00:00') AS last_activity,
+        coalesce(read_report_generated_at, TIMESTAMP '2024-04-01 00:00:00') AS report_generated_at,
         coalesce(CASE WHEN json_type(j, '$.has_data') = 'BOOLEAN' THEN (j->>'has_data')::BOOLEAN END, false) AS has_data,
         j->>'message' AS message
-    FROM doc_times
+    FROM doc_read
 )

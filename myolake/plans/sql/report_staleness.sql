@@ -14,11 +14,14 @@ newest AS (
 )
 SELECT
     i.object_name,
-    i.last_activity,
-    i.report_generated_at,
+    i.read_last_activity AS last_activity,
+    i.read_report_generated_at AS report_generated_at,
     n.newest_report_date,
     n.newest_created_at,
-    (n.newest_report_date - i.last_activity::DATE)::INTEGER AS days_behind,
-    coalesce(n.newest_report_date > i.last_activity::DATE OR n.newest_created_at > i.report_generated_at, false) AS stale
-FROM imported i
+    (n.newest_report_date - i.read_last_activity::DATE)::INTEGER AS days_behind,
+    n.newest_report_date IS NOT NULL AND (
+        coalesce(n.newest_report_date > i.read_last_activity::DATE, true)
+        OR i.read_report_generated_at IS NULL
+        OR coalesce(n.newest_created_at > i.read_report_generated_at, false)) AS stale
+FROM doc_read i
 LEFT JOIN newest n ON n.object_name = i.object_name

@@ -278,11 +278,11 @@ def _imported(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
     return import_reports(Tables(spark, tables_dir).stored_report_docs, as_of_literal(as_of))
 
 
-def report_staleness(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def report_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable stored report with how far it lags its user's newest daily row."""
     tables = Tables(spark, tables_dir)
     return rep.report_staleness(
-        import_reports(tables.stored_report_docs, as_of_literal(as_of)),
+        import_reports(tables.stored_report_docs, F.lit(None).cast("timestamp_ntz")),
         rep.latest_report_per_user(tables.daily_usage_reports),
     )
 

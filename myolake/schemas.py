@@ -1,7 +1,6 @@
 """Declared schemas of every table the jobs read or write. Nothing is ever inferred."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -32,7 +31,6 @@ CUSTOMER_FIELDS = (
     ("address", StringType()),
     ("phone", StringType()),
 )
-CUSTOMER_TEXT_COLUMNS = ("name", "email", "gender", "country", "address", "phone")
 
 CRM_CUSTOMERS = _struct(*CUSTOMER_FIELDS)
 
@@ -45,7 +43,6 @@ EMG_READINGS = _struct(
     ("signal_amplitude", AGE),
     ("signal_time", TimestampNTZType()),
 )
-TELEMETRY_COLUMNS = tuple(f.name for f in EMG_READINGS.fields)
 
 EMG_FEED_TEXT = _struct(
     ("line_id", LongType()),
@@ -143,5 +140,3 @@ MART = _struct(
     ("last_signal_time", TimestampNTZType()),
     ("muscle_usage_count", StringType()),
 )
-
-SUMMARY_MUSCLES = ArrayType(StringType())

@@ -52,13 +52,19 @@ def read_customers_csv(spark: SparkSession, path: str, schema: StructType = CRM_
     return _restore_empty(raw, schema)
 
 
-def read_telemetry_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
+def read_telemetry_csv(
+    spark: SparkSession, path: str, header: bool = False, line_breaks_in_text: bool = False
+) -> DataFrame:
     """Device telemetry export: seven columns by position, no header unless told, times as
     ``yyyy-MM-dd HH:mm:ss``, an empty time null, a quoted empty text ''. A malformed line fails
-    the load."""
+    the load.
+
+    A large file is read by many tasks. An export whose texts hold line breaks needs
+    ``line_breaks_in_text``, which reads each file in one task."""
+    options = {**CSV_OPTIONS, "header": str(header).lower(), "multiLine": str(line_breaks_in_text).lower()}
     raw = (
         spark.read.schema(EMG_READINGS)
-        .options(**{**CSV_OPTIONS, "header": str(header).lower()})
+        .options(**options)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIME_FORMAT)
         .option("emptyValue", _EMPTY_MARKER)

@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from myolake.functions.text import json_object
 from myolake.functions.times import iso_text, parse_report_time
 from myolake.schemas import REPORT_COLUMNS, STORED_REPORT_DOCS
 
@@ -44,7 +45,7 @@ def _parse(objects: DataFrame, keep: tuple = ()) -> DataFrame:
         "bucket",
         "body",
         *keep,
-        F.json_object_keys(body).isNotNull().alias("_is_object"),
+        json_object(body).isNotNull().alias("_is_object"),
         F.from_json(body, DOC_SCHEMA).alias("_doc"),
     )
 
@@ -117,13 +118,19 @@ class ReportStore:
                 return None
             raise
 
-    def objects(self) -> DataFrame:
+    def objects(self, names: DataFrame | None = None) -> DataFrame:
+        """The current object of each name; with ``names`` (a column ``object_name``), of those only.
+
+        The versions are narrowed before the newest is picked, so other bodies are not shuffled.
+        """
         parts = [p for p in (self.base, self._written()) if p is not None]
         if not parts:
             return self.spark.createDataFrame([], STORED_REPORT_DOCS)
         every = parts[0]
         for p in parts[1:]:
             every = every.unionByName(p)
+        if names is not None:
+            every = every.join(names.select("object_name"), "object_name", "left_semi")
         best = F.max_by(F.struct("bucket", "last_modified", "body"), F.col("last_modified"))
         return every.groupBy("object_name").agg(best.alias("_o")).select(
             "object_name", "_o.bucket", "_o.last_modified", "_o.body"

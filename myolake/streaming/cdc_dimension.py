@@ -114,4 +114,6 @@ def read_dimension(spark: SparkSession, state_root: str, ids: DataFrame | None =
 
 
 def read_rejects(spark: SparkSession, state_root: str) -> DataFrame:
-    return spark.read.parquet(f"{state_root.rstrip('/')}/rejects")
+    """Every rejected message once, also when a later batch delivered it again."""
+    rejects = spark.read.parquet(f"{state_root.rstrip('/')}/rejects")
+    return rejects.dropDuplicates(["kafka_partition", "kafka_offset"])

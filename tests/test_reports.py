@@ -194,6 +194,8 @@ def test_report_staleness(spark):
             ("report_2.json", "reports", T0, doc(2, "2024-01-19T00:00:00", "2024-01-20T02:00:00")),
             ("report_3.json", "reports", T0, doc(3, "2024-01-19T00:00:00", "2024-01-20T02:00:00")),
             ("report_4.json", "reports", T0, doc(4, "2024-01-19", "2024-01-20T02:00:00.000000000Z")),
+            ("report_6.json", "reports", T0, doc(6, "soon", "2024-01-20T02:00:00")),
+            ("report_7.json", "reports", T0, doc(7, "2024-01-19", None)),
             # A stored body cut short (made up for the test): unreadable, so not listed.
             ("report_5.json", "reports", T0, '{"user_id": 5, "username": "Жу'),
         ],
@@ -208,13 +210,16 @@ def test_report_staleness(spark):
             (2, dt.date(2024, 1, 19), 12, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 21, 8)),
             (4, dt.date(2024, 1, 19), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 19, 23)),
             (5, dt.date(2024, 1, 25), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 25, 23)),
+            (6, dt.date(2024, 1, 19), 10, 1.0, "a", 1, 0.5, dt.datetime(2024, 1, 19, 23)),
         ],
     )
-    got = rep.report_staleness(import_reports(stored, _as_of()), rep.latest_report_per_user(daily))
+    got = rep.report_staleness(import_reports(stored, F.lit(None).cast("timestamp_ntz")), rep.latest_report_per_user(daily))
     rows = {r["object_name"]: (r["days_behind"], r["stale"]) for r in got.collect()}
     assert rows == {
         "report_1.json": (3, True),
         "report_2.json": (0, True),
         "report_3.json": (None, False),
         "report_4.json": (0, False),
+        "report_6.json": (None, True),
+        "report_7.json": (None, False),
     }

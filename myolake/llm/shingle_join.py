@@ -73,6 +73,11 @@ def _certain_shared(n: np.ndarray) -> np.ndarray:
     return 1 + n // SHARED_PART
 
 
+def _after_prefix(n: np.ndarray) -> np.ndarray:
+    """How many of a text's shingles come after its prefix."""
+    return np.maximum(n - n // 4 - _certain_shared(n), 0)
+
+
 def _least_shared(n: np.ndarray) -> np.ndarray:
     """How many shingles a text's prefix shares with any partner's; that can have 3/4 of its size."""
     return 1 + -(-3 * n // 4) // SHARED_PART
@@ -81,7 +86,7 @@ def _least_shared(n: np.ndarray) -> np.ndarray:
 def _prefixes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the prefix shingles of all texts, and their number per text."""
     n = np.diff(first)
-    size = np.where(n > 0, np.minimum(n // 4 + _certain_shared(n), n), 0)
+    size = np.where(n > 0, n - _after_prefix(n), 0)
     return ragged_positions(first[:-1], size), size
 
 
@@ -221,7 +226,7 @@ def _index_keys(candidates: DataFrame, combine: bool) -> DataFrame:
                     cells = 1 << (least - 1).bit_length() - 1 if least > 1 else 0
                     for m in {cells, cells // 2}:
                         out.extend(_cell_pairs(frequent, m) if m else [frequent])
-                found = np.concatenate(out)
+                found = np.unique(np.concatenate(out))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), row_key)), pa.array(np.full(len(found), n)), pa.array(found)],
                     ["row_key", "n_shingles", "key"],
@@ -265,13 +270,24 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _alike_in_prefix(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs that have as many prefix shingles in common as partners must; far less is compared than
-    the whole sets."""
+    """Pairs that can still be partners given what their prefixes have in common.
+
+    Up to the end of the prefix that ends first, all common shingles are in both prefixes. After it
+    there can be no more of them than that text has shingles left. Far less is compared than the
+    whole sets.
+    """
     prefixes = candidates.select("row_key", "n_shingles", F.col("shared.shingle").alias("prefix"))
-    common = F.size(F.array_intersect("left", "right"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch.column(c).to_numpy() for c in ("left_n", "right_n"))
+            most = batch.column("common").to_numpy() + np.maximum(_after_prefix(a), _after_prefix(b))
+            yield batch.select(["a", "b"]).filter(pa.array(7 * most >= 3 * (a + b)))
+
     return (
         pairs.join(prefixes.toDF("a", "left_n", "left"), "a").join(prefixes.toDF("b", "right_n", "right"), "b")
-        .where(common >= 1 + F.floor(F.least("left_n", "right_n") / SHARED_PART)).select("a", "b")
+        .select("a", "b", "left_n", "right_n", F.size(F.array_intersect("left", "right")).alias("common"))
+        .mapInArrow(possible, "a long, b long")
     )
 
 
@@ -296,8 +312,13 @@ def _with_groups(keys: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _keys_of_several_groups(keys: DataFrame) -> DataFrame:
-    """The rows whose key occurs in more than one group."""
-    several = keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most")
+    """The rows whose key occurs in more than one group. Of keys that occur in the same texts, such as
+    all those of one common passage, a single one stays."""
+    texts = F.struct(F.count("*"), F.bit_xor(F.xxhash64("row_key")), F.min("row_key"), F.max("row_key"))
+    several = (
+        keys.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), texts.alias("texts"))
+        .where("least <> most").groupBy("texts").agg(F.min("key").alias("key"))
+    )
     return keys.join(several.select("key"), "key")
 
 

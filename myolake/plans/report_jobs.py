@@ -68,7 +68,7 @@ def view_reports(
 
     new_docs = rep.reports_with_data(result.where(F.col("is_fresh")))
     if not new_docs.isEmpty():
-        store.write(report_objects(new_docs, bucket, _now()))
+        store.publish(report_objects(new_docs, bucket, _now()))
     return result.select("request_user_id", *REPORT_COLUMNS)
 
 
@@ -105,7 +105,7 @@ def publish_reports(
 
     new_docs = result.where(F.col("status") == "stored").select("report.*")
     if not new_docs.isEmpty():
-        store.write(report_objects(new_docs, bucket, _now()))
+        store.publish(report_objects(new_docs, bucket, _now()))
     return result.select("user_id", "status", "url")
 
 
@@ -126,5 +126,5 @@ def refresh_reports(
     fresh.write.mode("errorifexists").parquet(f"{run_path}/result")
     result = spark.read.parquet(f"{run_path}/result")
     if not result.isEmpty():
-        store.write(report_objects(result, bucket, _now()))
+        store.publish(report_objects(result, bucket, _now()))
     return result.select(*REPORT_COLUMNS)

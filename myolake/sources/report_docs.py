@@ -2,13 +2,13 @@
 
 A stored object is ``(object_name, bucket, last_modified, body)``. The store is a Parquet table
 of such objects: new documents are appended as whole UTF-8 text, so no document is ever cut
-short, and a reader sees an object once its write job has committed. ``export_named_files``
-additionally writes one ``report_<id>.json`` file per document, from the executors, for serving
-from a shared file system.
+short, and a reader sees an object once its write job has committed. Published documents also
+become files, one ``report_<id>.json`` each, which are what links lead to.
 """
 
-import os
+import uuid
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,21 +140,32 @@ class ReportStore:
         """Append whole documents; a failed write raises and fails the job."""
         objects.select(*STORED_REPORT_DOCS.fieldNames()).write.mode("append").parquet(self.table_path)
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.root}/files"
+
+    def publish(self, objects: DataFrame) -> None:
+        """Write each document as a file under its name, then list it in the table, so that a listed
+        document always has its file."""
+        export_named_files(objects, self.files_path)
+        self.write(objects)
+
 
 def export_named_files(objects: DataFrame, folder: str) -> None:
     """Write each object's body as ``<folder>/<object_name>``, whole UTF-8 bytes, from executors.
 
-    ``folder`` must be a file system every executor mounts. A failed write raises in its task,
-    which Spark retries and finally fails the job with.
+    ``folder`` is a path or address that all executors reach. A file appears under its name only when
+    it is complete, and every attempt of a task writes files of its own before that. A failed write
+    raises in its task, which Spark retries and finally fails the job with.
     """
 
     def write_partition(rows):
-        os.makedirs(folder, exist_ok=True)
+        files, root = FileSystem.from_uri(folder)
+        files.create_dir(root, recursive=True)
         for row in rows:
-            data = row["body"].encode("utf-8")
-            tmp = os.path.join(folder, f".{row['object_name']}.tmp")
-            with open(tmp, "wb") as fh:
-                fh.write(data)
-            os.replace(tmp, os.path.join(folder, row["object_name"]))
+            unfinished = f"{root}/.{row['object_name']}.{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as out:
+                out.write(row["body"].encode("utf-8"))
+            files.move(unfinished, f"{root}/{row['object_name']}")
 
     objects.select("object_name", "body").foreachPartition(write_partition)

@@ -109,7 +109,7 @@ def test_view_reports_reuse_stored_and_store_fresh(spark, tmp_path):
 def test_publish_twice_writes_nothing_the_second_time(spark, tmp_path):
     store = _store_with(spark, tmp_path, [("report_1.json", "not json")])
     daily = _daily(spark, [(3, dt.date(2024, 3, 1), 5, 1.0, "y", 1, 0.5, T0)])
-    dim = spark.createDataFrame([(3, "Cy", "c@x", None, "M", "NA", 0)], DIM_SCHEMA)
+    dim = spark.createDataFrame([(3, "Жанна", "c@x", None, "M", "NA", 0)], DIM_SCHEMA)
     requests = _requests(spark, ["1", "3", "4", "0"], route="/reports/generate")
     first = {r["user_id"]: (r["status"], r["url"]) for r in report_jobs.publish_reports(
         spark, requests, dim, daily, store, _as_of(), str(tmp_path / "p1")).collect()}
@@ -118,6 +118,10 @@ def test_publish_twice_writes_nothing_the_second_time(spark, tmp_path):
         3: ("stored", "http://localhost:8888/reports/report_3.json"),
         4: ("no_data", None),
     }
+    documents = {r["object_name"]: r["body"] for r in store._written().collect()}
+    files = {f.name: f.read_text("utf-8") for f in (tmp_path / "store" / "files").glob("report_*")}
+    assert list(files) == ["report_3.json"] and files == documents
+    assert json.loads(files["report_3.json"])["username"] == "Жанна"
     written = store._written().count()
     second = {r["user_id"]: r["status"] for r in report_jobs.publish_reports(
         spark, requests, dim, daily, store, _as_of(), str(tmp_path / "p2")).collect()}
@@ -134,6 +138,7 @@ def test_refresh_overwrites_only_users_with_data(spark, tmp_path):
     assert [r["user_id"] for r in out.collect()] == [3]
     docs = {r["object_name"]: r for r in import_reports(store.objects(), _as_of()).collect()}
     assert docs["report_3.json"]["username"] == "Cy" and docs["report_9.json"]["user_id"] == 9
+    assert [f.name for f in (tmp_path / "store" / "files").glob("report_*")] == ["report_3.json"]
 
 
 def test_documents_round_trip_whole(spark, tmp_path):

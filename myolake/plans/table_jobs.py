@@ -1,9 +1,10 @@
 """Jobs over a folder of raw tables: each takes ``(spark, tables_dir)`` and returns its result.
 
 ``tables_dir`` holds the seven raw tables as ``<name>.parquet``. Jobs that write (marts,
-snapshots, documents, streams) write under a fresh run folder inside the cluster's
-``spark.checkpoint.dir`` and return their output read back. ``as_of`` stands in for "now" so
-that results are reproducible.
+snapshots, documents, streams) return their output read back. Those with an ``output_dir`` keep it
+there for the next run: a mart replaces the previous one, a stream goes on where it stopped and
+stored reports are found again. Without it they write under a fresh run folder inside the cluster's
+``spark.checkpoint.dir``. ``as_of`` stands in for "now" so that results are reproducible.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,11 +46,11 @@ def _classified(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
     return cdc.classify_changes(cdc.topic_messages(Tables(spark, tables_dir).crm_cdc_messages), as_of_literal(as_of))
 
 
-def cdc_topic_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cdc_topic_filter(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Customer-topic messages, each (partition, offset) once, tombstones kept: the streaming
     subscription run over the whole log, read back from its delivered table."""
     tables = Tables(spark, tables_dir)
-    root = run_folder(spark, "topic-filter")
+    root = output_dir or run_folder(spark, "topic-filter")
     topic_filter.run_topic_filter(
         spark, cdc_dimension.message_stream(spark, *_src(tables, "crm_cdc_messages")), root
     ).awaitTermination()
@@ -88,10 +89,12 @@ def dim_live_customers(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     return cdc.live_customers(dim_latest_version(spark, tables_dir, as_of))
 
 
-def cdc_customer_dimension(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def cdc_customer_dimension(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Streaming dimension over the whole change log, run to completion, read back."""
     tables = Tables(spark, tables_dir)
-    state = run_folder(spark, "customer-dimension")
+    state = output_dir or run_folder(spark, "customer-dimension")
     query = cdc_dimension.run_customer_dimension(
         spark, cdc_dimension.message_stream(spark, *_src(tables, "crm_cdc_messages")), state, as_of
     )
@@ -130,11 +133,11 @@ def muscle_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tel.muscle_distinct(Tables(spark, tables_dir).emg_readings)
 
 
-def patient_activity_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def patient_activity_mart(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nightly mart, published as a new version under a run folder."""
     tables = Tables(spark, tables_dir)
     return mart_plan.refresh_mart(
-        spark, tables.crm_customers, tables.emg_readings, run_folder(spark, "patient-activity-mart")
+        spark, tables.crm_customers, tables.emg_readings, output_dir or run_folder(spark, "patient-activity-mart")
     )
 
 
@@ -148,10 +151,12 @@ def telemetry_join_customers(spark: SparkSession, tables_dir: str, as_of: str =
     return tel.join_live_customers(Tables(spark, tables_dir).emg_readings, live)
 
 
-def user_summary_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def user_summary_stream(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Streaming summary: backfill and follow the telemetry, then read against the live dimension."""
     tables = Tables(spark, tables_dir)
-    state = run_folder(spark, "user-summary")
+    state = output_dir or run_folder(spark, "user-summary")
     query = summary_stream.run_partials(
         spark, summary_stream.telemetry_stream(spark, *_src(tables, "emg_readings")), state
     )
@@ -159,14 +164,16 @@ def user_summary_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
     return summary_stream.read_summary(spark, state, dim_live_customers(spark, tables_dir, as_of))
 
 
-def telemetry_enrich_stream(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def telemetry_enrich_stream(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
     """Streaming enrichment of telemetry blocks with the dimension the CDC stream maintains."""
     tables = Tables(spark, tables_dir)
-    dim_state = run_folder(spark, "customer-dimension")
+    out = output_dir or run_folder(spark, "telemetry-enrichment")
+    dim_state = f"{out}/dimension"
     cdc_dimension.run_customer_dimension(
         spark, cdc_dimension.message_stream(spark, *_src(tables, "crm_cdc_messages")), dim_state, as_of
     ).awaitTermination()
-    out = run_folder(spark, "telemetry-enrichment")
     enrich.run_enrichment(
         spark,
         summary_stream.telemetry_stream(spark, *_src(tables, "emg_readings")),
@@ -303,30 +310,36 @@ def report_docs_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAUL
     return import_reports(store.objects(), as_of_literal(as_of))
 
 
-def _report_inputs(spark: SparkSession, tables_dir: str, as_of: str):
+def _report_inputs(spark: SparkSession, tables_dir: str, as_of: str, output_dir: str | None):
     tables = Tables(spark, tables_dir)
-    store = ReportStore(spark, run_folder(spark, "report-store"), base=tables.stored_report_docs)
+    store = ReportStore(spark, output_dir or run_folder(spark, "report-store"), base=tables.stored_report_docs)
     return tables, store, dim_live_customers(spark, tables_dir, as_of)
 
 
-def user_reports(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    tables, store, live = _report_inputs(spark, tables_dir, as_of)
+def user_reports(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    tables, store, live = _report_inputs(spark, tables_dir, as_of, output_dir)
     return report_jobs.view_reports(
         spark, tables.report_requests, live, tables.daily_usage_reports, store, as_of_literal(as_of),
         run_folder(spark, "user-reports"),
     )
 
 
-def publish_reports(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    tables, store, live = _report_inputs(spark, tables_dir, as_of)
+def publish_reports(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    tables, store, live = _report_inputs(spark, tables_dir, as_of, output_dir)
     return report_jobs.publish_reports(
         spark, tables.report_requests, live, tables.daily_usage_reports, store, as_of_literal(as_of),
         run_folder(spark, "publish-reports"),
     )
 
 
-def reports_force_refresh(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    tables, store, live = _report_inputs(spark, tables_dir, as_of)
+def reports_force_refresh(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    tables, store, live = _report_inputs(spark, tables_dir, as_of, output_dir)
     return report_jobs.refresh_reports(
         spark, tables.report_requests, live, tables.daily_usage_reports, store, as_of_literal(as_of),
         run_folder(spark, "refresh-reports"),

@@ -8,6 +8,10 @@ is unique, which is most of a corpus, are settled by counting core hashes.
 Where all segments with one core are the same text, they are repeated as a whole. The others are
 compared by sorting: each task sorts its segments as suffixes, front-codes them and sends them to
 their range of the order, where the sorted runs are merged and every span inside is compared.
+
+A passage that many documents hold in different surroundings puts a segment of each of them under one
+core. The spans of such large cores are counted one by one, each by its own hash, so no task has to
+hold all segments of a core.
 """
 
 from collections import Counter
@@ -16,10 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from myolake.llm.byte_kernels import prefix_sums, span_hashes, text_slices
+from myolake.llm.byte_kernels import prefix_sums, ragged_positions, span_hashes, text_slices
 from myolake.llm.string_runs import decode_run, front_code, merge_runs
 from myolake.llm.tables import written
 
@@ -29,6 +34,7 @@ GRAM_BYTES = 32
 CORES_PER_PASS = 4_000_000
 # A task sends its sorted segments when it holds this many.
 RUN_SEGMENTS = 50_000
+# Segments that a range holds on average. A core with more than half of them counts as large.
 SEGMENTS_PER_RANGE = 20_000
 
 # Bits of a packed value that hold a gram's position within a batch slice.
@@ -85,7 +91,7 @@ def _row_keys(documents: DataFrame) -> DataFrame:
 
 
 def _repeated_cores(documents: DataFrame, span: int, gram: int) -> DataFrame:
-    """(core, same): the cores of more than one segment; ``same`` if these are all the same text."""
+    """(core, n, same): the cores of more than one segment; ``same`` if these are all the same text."""
 
     def cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,17 +106,21 @@ def _repeated_cores(documents: DataFrame, span: int, gram: int) -> DataFrame:
         .groupBy("core")
         .agg(F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"))
         .where("n > 1")
-        .select("core", (F.col("least") == F.col("most")).alias("same"))
+        .select("core", "n", (F.col("least") == F.col("most")).alias("same"))
     )
 
 
 _FOUND = "row_key long, start long, stop long, content long, range int, shared binary, sizes binary, rests binary, counts binary"
+_FOUND += ", piece long, row_keys binary, starts binary, lengths binary, hashes binary"
 
 
-def _segments_of_cores(keyed: DataFrame, cores: np.ndarray, same: np.ndarray, ranges: int, span: int, gram: int) -> DataFrame:
-    """Two kinds of rows: stretches of span starts per text, settled if ``content`` is null, and
-    sorted runs of the segments that are still to be compared."""
-    shared = keyed.sparkSession.sparkContext.broadcast((cores, same))
+def _segments_of_cores(
+    keyed: DataFrame, cores: np.ndarray, same: np.ndarray, large: np.ndarray, ranges: int, span: int, gram: int
+) -> DataFrame:
+    """Three kinds of rows: stretches of span starts per text, settled if ``content`` is null, sorted
+    runs of the segments that are still to be compared, and pieces: the segments of large cores in
+    one slice of texts, with the hash of every span."""
+    shared = keyed.sparkSession.sparkContext.broadcast((cores, same, large))
     names = [f.split()[0] for f in _FOUND.split(", ")]
 
     def rows(n: int, **columns: pa.Array) -> pa.RecordBatch:
@@ -125,16 +135,33 @@ def _segments_of_cores(keyed: DataFrame, cores: np.ndarray, same: np.ndarray, ra
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             counts = np.array([held[s] for s in strings[a:b]], "<i4").tobytes()
             coded = (pa.array([x], pa.binary()) for x in (*front_code(strings[a:b]), counts))
-            yield rows(1, range=pa.array([of_range[a]], pa.int32()), **dict(zip(names[5:], coded, strict=True)))
+            yield rows(1, range=pa.array([of_range[a]], pa.int32()), **dict(zip(names[5:9], coded, strict=True)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cores, same = shared.value
+        cores, same, large = shared.value
         held: Counter = Counter()
+        piece = TaskContext.get().partitionId() << 32
         for batch in batches:
             for texts, raw, offsets in text_slices(batch):
-                found = find_segments(prefix_sums(raw), offsets, span, gram)
+                sums = prefix_sums(raw)
+                found = find_segments(sums, offsets, span, gram)
                 place = np.minimum(np.searchsorted(cores, found.core), max(0, len(cores) - 1))
                 known = cores[place] == found.core if len(cores) else np.zeros(len(found.core), bool)
+                counted = known.copy()
+                counted[known] = large[place[known]]
+                if counted.any():
+                    start, stop = found.start[counted], found.stop[counted]
+                    text_of = np.searchsorted(offsets, start, "right") - 1
+                    at = ragged_positions(start, stop - start)
+                    fields = {
+                        "row_keys": texts.column("row_key").to_numpy()[text_of],
+                        "starts": start - offsets[text_of],
+                        "lengths": stop - start,
+                        "hashes": span_hashes(sums, at, at + span),
+                    }
+                    yield rows(1, piece=pa.array([piece]), **{k: pa.array([v.tobytes()], pa.binary()) for k, v in fields.items()})
+                    piece += 1
+                    known &= ~counted
                 start, stop, core, content = (x[known] for x in found)
                 settled = same[place[known]]
                 text_of = np.searchsorted(offsets, start, "right") - 1
@@ -188,21 +215,60 @@ def _compare_ranges(runs: DataFrame, ranges: int, span: int) -> DataFrame:
     return runs.repartition(ranges, "range").mapInArrow(compare, "content long, first long, last long")
 
 
+def _count_spans(pieces: DataFrame) -> DataFrame:
+    """(row_key, start, stop): where the repeated spans in the segments of large cores begin.
+
+    A span is listed once per piece, however many of the piece's texts hold it, so the rows of the
+    most common span are as few as the pieces.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, hashes in zip(batch.column("piece"), batch.column("hashes"), strict=True):
+                values, times = np.unique(np.frombuffer(hashes.as_buffer(), np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(values), piece.as_py())), pa.array(values), pa.array(times)], ["piece", "hash", "n"]
+                )
+
+    def places(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        row_keys, starts, lengths, hashes = (
+            np.frombuffer(texts.column(c)[0].as_buffer(), np.int64) for c in ("row_keys", "starts", "lengths", "hashes")
+        )
+        repeated = np.isin(hashes, repeats.column("hash").to_numpy())
+        segment = np.repeat(np.arange(len(lengths)), lengths)
+        at = ragged_positions(starts, lengths)
+        border = np.append(True, segment[1:] != segment[:-1])
+        begins = repeated & (border | ~np.append(False, repeated[:-1]))
+        ends_here = repeated & (np.append(border[1:], True) | ~np.append(repeated[1:], False))
+        return pa.table({"row_key": row_keys[segment[begins]], "start": at[begins], "stop": at[ends_here] + 1})
+
+    spans = pieces.select("piece", "hashes").mapInArrow(distinct, "piece long, hash long, n long")
+    repeated = spans.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
+    repeats = spans.join(repeated, "hash").select("piece", "hash")
+    return pieces.groupBy("piece").cogroup(repeats.groupBy("piece")).applyInArrow(places, "row_key long, start long, stop long")
+
+
 def repeated_stretches(documents: DataFrame, span: int = SPAN_BYTES, gram: int = GRAM_BYTES) -> DataFrame:
     """(row_key, stretches): for every text with repeated spans the byte stretches [start, stop)
     that they cover; stretches can overlap."""
     keyed = _row_keys(documents)
     repeated = written(_repeated_cores(documents, span, gram), "repeated-cores")
-    total = repeated.count()
+    is_large = ~F.col("same") & (F.col("n") > SEGMENTS_PER_RANGE // 2)
+    total, merged, large = repeated.agg(
+        F.count("*"), F.sum(F.when(~F.col("same") & ~is_large, F.col("n"))), F.count_if(is_large)
+    ).first()
     passes = max(1, -(-total // CORES_PER_PASS))
-    ranges = max(1, -(-total // passes // SEGMENTS_PER_RANGE))
+    ranges = max(1, -(-(merged or 0) // passes // SEGMENTS_PER_RANGE))
     results = []
     for i in range(passes):
-        part = repeated.where(F.pmod(F.xxhash64("core"), F.lit(passes)) == i).toArrow()
+        part = repeated.where(F.pmod(F.xxhash64("core"), F.lit(passes)) == i).select("core", "same", is_large.alias("large")).toArrow()
         cores = part["core"].to_numpy().view(np.uint64)
         order = np.argsort(cores)
         found = written(
-            _segments_of_cores(keyed, cores[order], part["same"].to_numpy()[order], ranges, span, gram), "repeated-segments"
+            _segments_of_cores(
+                keyed, cores[order], part["same"].to_numpy()[order], part["large"].to_numpy()[order], ranges, span, gram
+            ),
+            "repeated-segments",
         )
         inner = _compare_ranges(found.where("range is not null").select("range", "shared", "sizes", "rests", "counts"), ranges, span)
         places = found.where("row_key is not null")
@@ -211,6 +277,8 @@ def repeated_stretches(documents: DataFrame, span: int = SPAN_BYTES, gram: int =
             places.join(written(inner, "compared-segments"), "content")
             .select("row_key", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop"))
         )
+        if large:
+            results.append(_count_spans(found.where("piece is not null").select("piece", "row_keys", "starts", "lengths", "hashes")))
     stretches = results[0]
     for more in results[1:]:
         stretches = stretches.unionByName(more)

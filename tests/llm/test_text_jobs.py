@@ -70,6 +70,26 @@ def test_repeated_spans_are_cut_everywhere(spark):
     assert Counter(found) == Counter(expected)
 
 
+def test_common_passage_in_many_surroundings_is_not_compared_in_one_range(spark, monkeypatch):
+    rng = random.Random(9)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = letters(60)
+    rows = [(i, f"{letters(50)}{passage}{letters(50)}") for i in range(1500)]
+    compared = []
+    compare = repeated_spans._compare_ranges
+    monkeypatch.setattr(repeated_spans, "SEGMENTS_PER_RANGE", 200)
+    monkeypatch.setattr(repeated_spans, "_compare_ranges", lambda runs, *rest: compared.append(runs) or compare(runs, *rest))
+    found = repeated_spans.without_repeats(texts(spark, rows), 40, 8).collect()
+    seen = Counter(text[i : i + 40] for _, text in rows for i in range(len(text) - 39))
+    for row, (_, text) in zip(sorted(found), rows, strict=True):
+        cut = {j for i in range(len(text) - 39) if seen[text[i : i + 40]] > 1 for j in range(i, i + 40)}
+        assert bytes(row["kept"]).decode() == "".join(c for j, c in enumerate(text) if j not in cut)
+    sizes = Counter()
+    for row in compared[0].collect():
+        sizes[row["range"]] += len(row["counts"]) // 4
+    assert max(sizes.values(), default=0) <= 400
+
+
 def test_groups_of_near_copies_match_all_pairs(spark):
     rng = random.Random(2)
     vocabulary = [str(i) for i in range(300)]

@@ -36,9 +36,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write the documents as packed token ids and return what the files hold per document."""
+    """Write the documents as packed token ids in training order and return what the files hold
+    per document."""
     folder = run_folder(spark, "corpus-tokens")
-    write_token_files(docs, folder)
+    write_token_files(docs, folder, order=("training_position", "doc_id"))
     return read_token_files(spark, folder)
 
 

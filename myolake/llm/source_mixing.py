@@ -182,6 +182,7 @@ def rotating_schedules(documents: DataFrame, weights: tuple[float, ...] = (5.0,
 
 
 def mixed_documents(documents: DataFrame, schedules: DataFrame) -> DataFrame:
-    """The rows of ``documents`` in training order, each as often as the mix reads it."""
-    plan = mix_sources(documents, schedules).where("taken > 0").select("doc_id", F.explode("positions").alias("_position"))
-    return documents.join(plan, "doc_id").orderBy("_position", "doc_id").select(documents.columns)
+    """The rows of ``documents`` in training order, each as often as the mix reads it, with the
+    ``training_position`` (0 to 1) of every copy."""
+    plan = mix_sources(documents, schedules).where("taken > 0").select("doc_id", F.explode("positions").alias("training_position"))
+    return documents.join(plan, "doc_id").orderBy("training_position", "doc_id").select(*documents.columns, "training_position")

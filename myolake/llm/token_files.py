@@ -174,11 +174,18 @@ def encode_texts(tokenizer, known: PieceIds, raw: np.ndarray, offsets: np.ndarra
     return ids[ragged_positions(first[index], size[index])], np.diff(total[np.searchsorted(cuts, offsets)])
 
 
-def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | None = None, end_id: int = END_ID) -> None:
-    """Encode every text, end it with ``end_id`` and write the ids in ascending doc_id order.
-
-    A null or empty text is its end id alone. Null doc_ids come first. Rows that repeat a doc_id
-    are written one after the other. ``tokenizer_dir`` must be readable on every executor; without
+def write_token_files(
+    documents: DataFrame,
+    folder: str,
+    tokenizer_dir: str | None = None,
+    end_id: int = END_ID,
+    order: tuple[str, ...] = ("doc_id",),
+) -> None:
+    """Encode every text, end it with ``end_id`` and write the ids in ascending order of the
+    ``order`` columns.
+
+    A null or empty text is its end id alone. Nulls come first in the order. In doc_id order, rows
+    that repeat a doc_id are written one after the other. ``tokenizer_dir`` must be readable on every executor; without
     it the environment variable TOKENIZER_DIR counts.
     """
 
@@ -217,7 +224,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
                 )
                 block += 1
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").orderBy("doc_id")
+    ordered = documents.withColumn("doc_id", F.col("doc_id").cast("long")).orderBy(*order).select("doc_id", "text")
     ordered.mapInArrow(encode, FILE_COLUMNS).write.option("compression", "uncompressed").parquet(folder)
 
 

@@ -10,9 +10,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from myolake.llm import decontamination, license_scan, quality_classifier, repeated_spans, shingle_join, source_mixing
 from myolake.llm import token_counts, token_files, vector_search
 from myolake.llm.string_runs import decode_run, front_code, merge_runs
+from myolake.llm.tables import written
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -169,6 +171,16 @@ def test_mix_reaches_its_targets(spark):
     assert ((per_source.taken - per_source.target).abs() <= 0.02 * per_source.target).all()
 
 
+def test_token_files_follow_the_training_order(spark):
+    rng = random.Random(7)
+    rows = [(i, "w " * rng.randint(1, 9), "ab"[i % 2]) for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = written(corpus_pipeline.mix(spark, documents, ""), "mixed")
+    files = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    ordered = [r["doc_id"] for r in mixed.orderBy("training_position", "doc_id").collect()]
+    assert [r["doc_id"] for r in files] == ordered != sorted(ordered)
+
+
 def test_licenses_match_in_any_writing(spark):
     mit = license_scan.LICENSE_TEXTS[0][1]
     rows = [(1, f"Copyright (c) 2020 A. Person\n{mit.upper()}"), (2, "text\nreleased  under the MIT Licence"), (3, None), (4, "MIT")]

@@ -167,7 +167,9 @@ def contamination(
     )
 
 
-def without_benchmark_text(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark span, with all their columns."""
-    hit = contamination(documents, benchmark).where("n_hit > 0").select("doc_id")
-    return documents.join(hit, "doc_id", "left_anti").select(documents.columns)
+def without_benchmark_text(documents: DataFrame, benchmark: DataFrame, key: str) -> DataFrame:
+    """The documents that hold no benchmark span, with all their columns. ``key`` is a column that is
+    unique per row, as doc_ids can repeat or be null."""
+    found = contamination(documents.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias(key))
+    return documents.join(hit, key, "left_anti").select(documents.columns)

@@ -379,9 +379,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     return described.join(of_set, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents without near copies: of each group the row with the smallest doc_id stays, with
-    all its columns. Documents without words all stay."""
-    groups = similar_documents(documents)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return narrow(documents, dropped, "doc_id", "left_anti").select(documents.columns)
+def one_of_each_group(documents: DataFrame, key: str) -> DataFrame:
+    """The documents without near copies: of each group one row with the smallest doc_id stays, with
+    all its columns. Documents without words all stay.
+
+    ``key`` is a column that is unique per row, as doc_ids can repeat or be null. A row with a null
+    doc_id stays only if its whole group has none.
+    """
+    groups = similar_documents(documents.select(F.col(key).alias("doc_id"), "text")).toDF(key, "n_shingles", "component_id")
+    members = written(groups.join(documents.select(key, "doc_id"), key), "group-members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key")))
+    kept = members.groupBy("component_id").agg(first["key"].alias(key)).select(key)
+    dropped = members.select(key).join(kept, key, "left_anti")
+    return narrow(documents, dropped, key, "left_anti").select(documents.columns)

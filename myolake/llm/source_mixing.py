@@ -181,8 +181,10 @@ def rotating_schedules(documents: DataFrame, weights: tuple[float, ...] = (5.0,
     )
 
 
-def mixed_documents(documents: DataFrame, schedules: DataFrame) -> DataFrame:
+def mixed_documents(documents: DataFrame, schedules: DataFrame, key: str) -> DataFrame:
     """The rows of ``documents`` in training order, each as often as the mix reads it, with the
-    ``training_position`` (0 to 1) of every copy."""
-    plan = mix_sources(documents, schedules).where("taken > 0").select("doc_id", F.explode("positions").alias("training_position"))
-    return documents.join(plan, "doc_id").orderBy("training_position", "doc_id").select(*documents.columns, "training_position")
+    ``training_position`` (0 to 1) of every copy. ``key`` is a column that is unique per row, as
+    doc_ids can repeat or be null."""
+    read = mix_sources(documents.select(F.col(key).alias("doc_id"), "source", "text"), schedules).where("taken > 0")
+    plan = read.select(F.col("doc_id").alias(key), F.explode("positions").alias("training_position"))
+    return documents.join(plan, key).orderBy("training_position", key).select(*documents.columns, "training_position")

@@ -21,6 +21,11 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Add ``row_id``, a number that no other row has. It holds once the result is stored."""
+    return df.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def narrow(df: DataFrame, keys: DataFrame, on: str, how: str = "left_semi", limit: int = BROADCAST_ROWS) -> DataFrame:
     """Join wide rows with narrow ``keys``. The keys are counted first: up to ``limit`` rows go to
     every executor and the wide rows stay in place; more keys make it a shuffled join."""

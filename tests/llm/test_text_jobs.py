@@ -14,7 +14,7 @@ import corpus_pipeline
 from myolake.llm import decontamination, license_scan, quality_classifier, repeated_spans, shingle_join, source_mixing
 from myolake.llm import token_counts, token_files, vector_search
 from myolake.llm.string_runs import decode_run, front_code, merge_runs
-from myolake.llm.tables import written
+from myolake.llm.tables import with_row_ids, written
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -175,12 +175,29 @@ def test_token_files_follow_the_training_order(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(1, 9), "ab"[i % 2]) for i in range(200)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    mixed = written(corpus_pipeline.mix(spark, documents, ""), "mixed")
+    mixed = written(corpus_pipeline.mix(spark, with_row_ids(documents), ""), "mixed")
     files = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
-    ordered = [r["doc_id"] for r in mixed.orderBy("training_position", "doc_id").collect()]
+    ordered = [r["doc_id"] for r in mixed.orderBy("training_position", "row_id").collect()]
     assert [r["doc_id"] for r in files] == ordered != sorted(ordered)
 
 
+def test_rows_with_repeated_or_null_ids_are_handled_one_by_one(spark, tmp_path):
+    rng = random.Random(10)
+    text = lambda: " ".join(str(rng.randrange(10_000)) for _ in range(30))
+    copied, copied_without_id, leaked = text(), text(), text()
+    rows = [(1, copied)] * 5 + [(2, copied)] + [(None, copied_without_id)] * 3 + [(None, leaked)]
+    clean = [(None, text()) for _ in range(20)] + [(3, text()) for _ in range(20)]
+    documents = spark.createDataFrame([(*r, "a") for r in rows + clean], "doc_id long, text string, source string")
+    spark.createDataFrame([("x", leaked)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = written(with_row_ids(documents), "documents")
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_text):
+        kept = written(stage(spark, kept, str(tmp_path)), "kept")
+    expected = Counter([(1, copied), (None, copied_without_id), *clean])
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == expected
+    mixed = corpus_pipeline.mix(spark, kept, str(tmp_path)).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in mixed) == expected
+
+
 def test_licenses_match_in_any_writing(spark):
     mit = license_scan.LICENSE_TEXTS[0][1]
     rows = [(1, f"Copyright (c) 2020 A. Person\n{mit.upper()}"), (2, "text\nreleased  under the MIT Licence"), (3, None), (4, "MIT")]

@@ -8,6 +8,7 @@ others. An id of 2^60 or more does not fit a word; its word holds an index into
 """
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -103,6 +104,31 @@ def word_cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def added_token_places(tokenizer, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """(start, end) of every added token, such as an end-of-text mark, that is written out in a text.
+    The tokenizer gives it its own id and splits the text around it before anything else."""
+    contents = sorted((t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+    places, at, data = [], 0, raw.tobytes()
+    pattern = re.compile(b"|".join(map(re.escape, contents)))
+    while contents and (match := pattern.search(data, at)):
+        text_end = int(offsets[np.searchsorted(offsets, match.start(), "right")])
+        if match.end() > text_end:  # runs on into the next text
+            match = pattern.search(data, match.start(), text_end)
+        if match:
+            places.append(match.span())
+        at = match.end() if match else text_end
+    return np.array(places, np.int64).reshape(-1, 2)
+
+
+def _cut_around(cuts: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The cuts with each place as a piece of its own."""
+    if not len(places):
+        return cuts
+    before = np.searchsorted(places[:, 0], cuts, "right") - 1
+    inside = (before >= 0) & (cuts < places[before, 1])
+    return np.union1d(cuts[~inside], places)
+
+
 def _byte_letters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary: printable Latin-1
     characters for themselves, and the characters from U+0100 on for the rest in order."""
@@ -165,7 +191,7 @@ class PieceIds:
 
 def encode_texts(tokenizer, known: PieceIds, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(ids, ids per text) of whole texts. Each distinct piece between cuts is encoded once."""
-    cuts = word_cuts(raw, offsets)
+    cuts = _cut_around(word_cuts(raw, offsets), added_token_places(tokenizer, raw, offsets))
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(raw))]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     first, size, ids = known.look_up(tokenizer, pieces.dictionary)
@@ -199,7 +225,6 @@ def write_token_files(
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        tokenizer.encode_special_tokens = True
         shard, block = TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, raw, offsets in text_slices(batch, max_bytes=4 << 20):

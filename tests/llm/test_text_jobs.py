@@ -3,6 +3,7 @@
 All texts and vectors are made up for the tests.
 """
 
+import os
 import random
 import re
 from collections import Counter
@@ -39,6 +40,19 @@ def test_packed_ids_round_trip():
                 assert (token_files.unpack(words[run_words[1] :], escapes) == ids[256:]).all()
 
 
+def test_texts_encode_like_the_tokenizer_alone():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE))
+    # Made-up texts with the end-of-text mark written out, and one mark split over two texts.
+    marked = ["end <|endoftext|> next", "<|endoftext|><|endoftext|>", "a  <|endoftext|>b's", "x<|endof", "text|> y", "", "<|endoftext|", "<|<|endoftext|>  "]
+    raw = np.frombuffer("".join(marked).encode(), np.uint8)
+    ids, sizes = token_files.encode_texts(tokenizer, token_files.PieceIds({}), raw, np.cumsum([0, *map(len, marked)]))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in marked]
+    assert len(expected[0]) == 4 and sizes.tolist() == [len(e) for e in expected]
+    assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_merged_runs_equal_sorted_counts():
     rng = random.Random(3)
     for _ in range(300):

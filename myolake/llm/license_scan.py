@@ -1,6 +1,6 @@
 """Find licence texts by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and spellings that mean the same are taken out of
+Case, punctuation, white space, titles, copyright lines and spellings that mean the same are taken out of
 documents and known licences alike, so one digest join finds every variant. Whole documents and
 their single lines are looked up, which covers licence files as well as one-line notices.
 """
@@ -8,7 +8,7 @@ their single lines are looked up, which covers licence files as well as one-line
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from myolake.llm.license_texts import LICENSE_TEXTS
+from myolake.llm.license_texts import LICENSE_TEXTS, TITLE_LINES
 
 # Spellings with the same legal meaning, as they stand after punctuation has become spaces.
 SAME_MEANING = (
@@ -23,19 +23,35 @@ SAME_MEANING = (
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, without blank lines and copyright lines."""
+    """The lines of a text in canonical form, without blank lines, copyright lines and the heading."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n©]+", " ")
     for spelling, usual in SAME_MEANING:
         plain = F.replace(plain, F.lit(spelling), F.lit(usual))
     lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
-    return F.filter(lines, lambda line: (line != "") & ~_is_copyright_line(line))
+    lines = F.filter(lines, lambda line: (line != "") & ~_is_copyright_line(line))
+    # As the element of an array the lines are computed once, though the heading's end is looked up in them.
+    return F.get(F.transform(F.array(lines), _without_heading), F.lit(0))
+
+
+def _without_heading(lines: Column) -> Column:
+    """The lines from the first one on that neither names a licence nor a holder. Further down, a line
+    that begins with "copyright" can be part of a sentence."""
+    first = F.array_position(F.transform(lines, lambda line: ~_is_heading(line)), True).cast("int")
+    return F.when(first > 0, F.slice(lines, F.greatest(first, F.lit(1)), F.size(lines))).otherwise(F.array().cast("array<string>"))
+
+
+def _is_heading(line: Column) -> Column:
+    return (
+        line.startswith("copyright") | line.startswith("portions copyright") | line.startswith("c 19") | line.startswith("c 20")
+        | line.isin(*TITLE_LINES)
+    )
 
 
 def _is_copyright_line(line: Column) -> Column:
     """A notice naming a year or holder, not a sentence of the licence about copyright."""
     return (
         line.startswith("©") | line.startswith("copyright c ") | line.startswith("copyright ©")
-        | line.rlike("^copyright [0-9]{4}") | (line == "all rights reserved")
+        | line.rlike("^copyright ([0-9]{4}|yyyy)") | (line == "all rights reserved")
     )
 
 

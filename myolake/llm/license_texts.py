@@ -1,4 +1,11 @@
-"""Well-known licence texts and one-line licence notices, by licence id."""
+"""Well-known licence texts and one-line licence notices, by licence id.
+
+The long texts are files in the folder ``licenses``, named by licence id.
+"""
+
+import re
+from collections.abc import Iterator
+from pathlib import Path
 
 _WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
 WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
@@ -27,6 +34,59 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+# Where to write for a copy of the GNU licences, as copies from different years have it.
+_ADDRESS = re.compile(r"51 Franklin St(reet)?, Fifth Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+_ADDRESSES = (
+    "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301, USA",
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301, USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307, USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+_END = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """Every long text as it is, with each address, and without the advice on its use at the end."""
+    for file in sorted((Path(__file__).parent / "licenses").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        for variant in {text, *(_ADDRESS.sub(address, text) for address in _ADDRESSES)}:
+            yield file.stem, variant
+            if _END in variant:
+                yield file.stem, variant.partition(_END)[0] + _END
+
+
+def _title_lines() -> tuple[str, ...]:
+    """Lines that only name a licence, in lower case and without punctuation."""
+    names = (
+        "mit", "expat", "isc", "bsd", "new bsd", "revised bsd", "modified bsd", "simplified bsd", "bsd 2 clause", "bsd 3 clause",
+        "2 clause bsd", "3 clause bsd", "bsd 2 clause simplified", "bsd 3 clause new or revised", "bsd zero clause",
+        "zero clause bsd", "apache", "zlib", "boost software", "artistic", "mozilla public", "gnu general public",
+        "gnu lesser general public", "gnu library general public", "gnu free documentation",
+    )
+    versions = (
+        "version 1 february 1989", "version 2 june 1991", "version 3 29 june 2007", "version 2 1 february 1999",
+        "version 1 2 november 2002", "version 1 3 3 november 2008", "version 2 0 january 2004", "version 1 0 august 17th 2003",
+        "version 1 1", "version 2 0",
+    )
+    titles = [f"{the}{name} license{short}" for the in ("", "the ") for name in names for short in ("", " mit", " isc", " iscl", " expat")]
+    joined = [f"{name} license {version}" for name in names for version in versions]
+    others = ("https www apache org licenses", "the unlicense", "unlicense", "0bsd", "creative commons legal code", "cc0 1 0 universal")
+    return (*titles, *joined, *versions, *others)
+
+
+TITLE_LINES = _title_lines()
+
+_BSD_3 = f"""{_BSD}
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+
+{_WARRANTY}"""
+
+
+def _bulleted(text: str) -> str:
+    return re.sub(r"(?m)^[0-9]\. ", "* ", text)
+
+
 LICENSE_TEXTS = (
     (
         "MIT",
@@ -46,14 +106,9 @@ COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER I
 OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
     ),
     ("BSD-2-Clause", f"{_BSD}\n{_WARRANTY}"),
-    (
-        "BSD-3-Clause",
-        f"""{_BSD}
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
-derived from this software without specific prior written permission.
-
-{_WARRANTY}""",
-    ),
+    ("BSD-2-Clause", _bulleted(f"{_BSD}\n{_WARRANTY}")),
+    ("BSD-3-Clause", _BSD_3),
+    ("BSD-3-Clause", _bulleted(_BSD_3)),
     (
         "ISC",
         _ISC.format(condition=", provided that the above copyright notice and this permission notice appear in all copies"),
@@ -76,4 +131,5 @@ derived from this software without specific prior written permission.
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "Licensed under CC0 1.0."),
+    *_long_texts(),
 )

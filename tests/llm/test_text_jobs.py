@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -219,6 +220,25 @@ def test_licenses_match_in_any_writing(spark):
     assert (2, "MIT", False, 1) in found and {r[0] for r in found} <= {1, 2}
 
 
+def test_whole_licenses_match_with_any_heading(spark):
+    known = {name: text for name, text in reversed(license_scan.LICENSE_TEXTS) if len(text) > 500}
+    mit, isc = known["MIT"].removeprefix("MIT License\n\n"), known["ISC"].replace("the above copyright", "the above\ncopyright")
+    folder = Path(license_scan.__file__).parent / "licenses"
+    gpl = (folder / "GPL-2.0.txt").read_text()
+    # The holders are made up for the test.
+    cases = [
+        ("MIT", mit),
+        ("MIT", f"The MIT License (MIT)\n\nCopyright Example Inc.\n\n{mit}"),
+        ("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, Example Inc.\nAll rights reserved.\n\n{known['BSD-3-Clause']}"),
+        ("ISC", f"ISC License\n\nCopyright Example Inc. and others\n\n{isc}"),
+        ("GPL-2.0", gpl.partition("How to Apply")[0]),
+        ("GPL-2.0", gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")),
+        *((name, (folder / f"{name}.txt").read_text()) for name in ("GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "Apache-2.0")),
+    ]
+    found = license_scan.find_licenses(texts(spark, [(i, text) for i, (_, text) in enumerate(cases)])).where("whole_text")
+    assert {(r["doc_id"], r["license_id"]) for r in found.collect()} == {(i, name) for i, (name, _) in enumerate(cases)}
+
+
 def test_quality_separates_junk_from_prose(spark):
     rng = random.Random(8)
     prose = lambda: " ".join(" ".join(rng.choice(["the", "river", "moved", "slowly", "north"]) for _ in range(9)).capitalize() + "." for _ in range(12))

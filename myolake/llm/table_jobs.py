@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake.llm.decontamination import contamination
+from myolake.llm.fill_in_middle import fill_in_middle, restored
 from myolake.llm.language_id import identify_language, learn_languages
 from myolake.llm.license_scan import find_licenses
 from myolake.llm.quality_classifier import KEEP_FROM, learn_quality, rate_quality
 from myolake.llm.repeated_spans import without_repeats
 from myolake.llm.shingle_join import similar_documents
+from myolake.llm.source_divergence import audit_sources
 from myolake.llm.source_mixing import mix_sources, rotating_schedules
+from myolake.llm.suffix_tree_model import score_texts
 from myolake.llm.tables import read_text_table
 from myolake.llm.token_counts import token_counts
 from myolake.llm.token_files import read_token_files, write_token_files
@@ -89,3 +92,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document."""
     return token_counts(read_text_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set them apart."""
+    return audit_sources(read_text_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of all documents as fill-in-the-middle training texts and of the texts rebuilt from these."""
+    made = restored(fill_in_middle(read_text_table(spark, tables_dir, "documents")))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a word model of nine tenths of the documents; the last tenth
+    is marked as held out, to measure the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scored = score_texts(read_text_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

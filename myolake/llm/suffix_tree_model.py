@@ -170,7 +170,7 @@ def _run_counts(texts: DataFrame, words: DataFrame, longest: int, range_bits: in
     and without their first word."""
     send = texts.sparkSession.sparkContext.broadcast
     filters = {1: send(_filter(words.where(F.col("n") >= least)))}
-    for length in range(2, longest):
+    for length in range(2, longest + 1):
 
         def keys_of(tokens: Tokens, length=length) -> list[np.ndarray]:
             # Fewer bits are enough for a filter, and less to exchange.
@@ -183,8 +183,7 @@ def _run_counts(texts: DataFrame, words: DataFrame, longest: int, range_bits: in
         found = []
         for length in range(2, longest + 1):
             at = _candidates(tokens, length, filters[length - 1].value)
-            if length < longest:
-                at = at[_in_filter(filters[length].value, tokens.runs(length)[at])]
+            at = at[_in_filter(filters[length].value, tokens.runs(length)[at])]
             shorter = tokens.runs(length - 1)
             found.append([tokens.runs(length)[at], shorter[at - 1], shorter[at], np.full(len(at), length, np.uint64)])
         return [np.concatenate(x) for x in zip(*found, strict=True)]
@@ -224,6 +223,31 @@ def _grow(runs: DataFrame, shorter: DataFrame, least_gain: float) -> tuple[DataF
     return written(level, "tree-level"), states
 
 
+class Entries:
+    """Keys with their values, found through a table of where the keys with the same first bits lie."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = min(24, len(keys).bit_length() + 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(self.keys >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's value, 0 for unknown ones, and whether it is known."""
+        part = (keys >> self.shift).astype(np.int64)
+        place, stop = self.first[part], self.first[part + 1]
+        values, found = np.zeros(len(keys)), np.zeros(len(keys), bool)
+        left = np.flatnonzero(place < stop)
+        while len(left):
+            hit = self.keys[place[left]] == keys[left]
+            values[left[hit]], found[left[hit]] = self.values[place[left[hit]]], True
+            left = left[~hit]
+            place[left] += 1
+            left = left[place[left] < stop[left]]
+        return values, found
+
+
 def _answers(model: DataFrame, blocks: DataFrame, bits: np.ndarray, longest: int, range_bits: int) -> DataFrame:
     """(block, keys, values): what the model holds of all words and contexts in a block of documents."""
     sent = blocks.sparkSession.sparkContext.broadcast(bits)
@@ -262,13 +286,12 @@ def _answers(model: DataFrame, blocks: DataFrame, bits: np.ndarray, longest: int
                     entries.append([batch.column(c)[a:b].to_numpy() for c in ("key", "value")])
                     continue
                 if known is None:
-                    known, values = (np.concatenate(x) for x in zip(*entries, strict=True)) if entries else (np.zeros(0, np.int64), np.zeros(0))
-                    order = np.argsort(known.view(np.uint64))
-                    known, values = known.view(np.uint64)[order], values[order]
+                    keys, values = (np.concatenate(x) for x in zip(*entries, strict=True)) if entries else (np.zeros(0, np.int64), np.zeros(0))
+                    known = Entries(keys.view(np.uint64), values)
                 for i in range(a, b):
                     keys = unpacked_keys(batch.column("keys")[i].as_buffer())
-                    place, found = _look_up(known, keys)
-                    row = [packed_keys(keys[found]), packed(values[place[found]])]
+                    values, found = known.find(keys)
+                    row = [packed_keys(keys[found]), packed(values[found])]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("block")[i : i + 1], *(pa.array([x], pa.binary()) for x in row)], ["block", "keys", "values"]
                     )
@@ -280,12 +303,6 @@ def _answers(model: DataFrame, blocks: DataFrame, bits: np.ndarray, longest: int
     return both.mapInArrow(answer, "block long, keys binary, values binary")
 
 
-def _look_up(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's place among the known ones, and whether it is there."""
-    place = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-    return place, known[place] == keys if len(known) else np.zeros(len(keys), bool)
-
-
 def score_texts(
     documents: DataFrame,
     learn_from: Column,
@@ -325,24 +342,17 @@ def score_texts(
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         parts = [(unpacked_keys(k), unpacked(v, "f8")) for k, v in zip(*(answers.column(c).to_pylist() for c in ("keys", "values")), strict=True)]
-        known, values = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64), np.zeros(0))
-        order = np.argsort(known)
-        known, values = known[order], values[order]
-
-        def value(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            place, found = _look_up(known, keys)
-            return np.where(found, values[place] if len(values) else 0.0, 0.0), found
-
+        known = Entries(*(np.concatenate(x) for x in zip(*parts, strict=True))) if parts else Entries(np.zeros(0, np.uint64), np.zeros(0))
         out = []
         for batch in texts.to_batches():
             for rows, raw, offsets in text_slices(batch):
                 tokens = Tokens(raw, offsets)
-                count, seen = value(tokens.words)
+                count, seen = known.find(tokens.words)
                 base = np.log10((count + ADDED) / whole)
                 best = base.copy()
                 for length in range(1, longest):
-                    left, in_tree = value(tokens.before(length) ^ np.uint64(CONTEXT))
-                    entry, listed = value(tokens.runs(length + 1))
+                    left, in_tree = known.find(tokens.before(length) ^ np.uint64(CONTEXT))
+                    entry, listed = known.find(tokens.runs(length + 1))
                     best = np.where(in_tree & (tokens.place >= length), np.where(listed, entry, best + left), best)
                 sums = [np.bincount(tokens.text_of, x, len(rows)) for x in (seen, base, best)]
                 columns = [pa.array(tokens.sizes), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(rows), total)), pa.array(sums[1]), pa.array(sums[2])]
@@ -353,7 +363,7 @@ def score_texts(
     types = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     kinds = pa.schema(list(zip(names, types, strict=True)))
     count = 1 + size // BLOCK_BYTES
-    partitions = max(count, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partitions = max(2 * count, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Dealt once: the plan uses the same exchange for the questions and for the scores.
     blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition(partitions, "block")
     answers = _answers(model, blocks, bits, longest, range_bits)

@@ -1,18 +1,11 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB connection over them."""
+"""Shared fixtures: one local Spark session and the folders of the sample tables."""
 
-import os
 import tempfile
-from pathlib import Path
 
-import duckdb
 import pytest
+from sample_tables import data_root
 
 from myolake.session import build_session
-from myolake.sources.tables import TABLE_SCHEMAS
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
@@ -42,11 +35,3 @@ def tables_sf001() -> str:
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     return str(data_root() / "odd")
-
-
-def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_SCHEMAS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con

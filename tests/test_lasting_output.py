@@ -1,7 +1,7 @@
 """Jobs that are given an output folder go on from what an earlier run left there."""
 
 import pytest
-from conftest import data_root
+from sample_tables import data_root
 
 from myolake.plans import table_jobs
 from myolake.plans.mart import EmptyInputError, refresh_mart

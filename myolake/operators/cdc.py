@@ -80,6 +80,11 @@ def _signed_from_hex(h: Column) -> Column:
     return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), F.regexp_replace(text, "^0+(?=.)", ""))
 
 
+# An age given as a number of more digits than a double keeps.
+LONG_AGE = r'"age"\s*:\s*-?[0-9.]{16,}'
+LONG_AGE_SCHEMA = "age decimal(5,2), before struct<age: decimal(5,2)>, after struct<age: decimal(5,2)>"
+
+
 def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
     """Decode every message: the typed version columns plus ``reject_reason`` (null when decoded)
     and ``is_tombstone``. Tombstones are neither versions nor rejects.
@@ -100,6 +105,7 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         F.map_contains_key(fields, "before") | F.map_contains_key(fields, "after"), F.lit(False)
     )
     envelope_delete = F.coalesce(fields["op"] == "d", F.lit(False))
+    image_text = F.when(is_envelope, F.when(envelope_delete, fields["before"]).otherwise(fields["after"])).otherwise(value)
     image = envelope.select(
         "kafka_partition",
         "kafka_offset",
@@ -108,12 +114,9 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         fields.isNotNull().alias("_is_object"),
         is_envelope.alias("_is_envelope"),
         envelope_delete.alias("_envelope_delete"),
-        F.from_json(
-            F.when(is_envelope, F.when(envelope_delete, fields["before"]).otherwise(fields["after"])).otherwise(
-                value
-            ),
-            IMAGE_SCHEMA,
-        ).alias("_img"),
+        F.from_json(image_text, IMAGE_SCHEMA).alias("_img"),
+        # As text, a number has passed through a double; one with more digits is read again as a decimal.
+        F.when(value.rlike(LONG_AGE), F.from_json(value, LONG_AGE_SCHEMA)).alias("_long"),
     )
     age_text = F.trim(F.col("_img.age"))
     with_age = image.select(
@@ -129,6 +132,9 @@ def classify_changes(customer_msgs: DataFrame, as_of: Column) -> DataFrame:
         F.col("_connect").isNotNull(),
         F.when(F.col("_connect.scale").isNotNull() & (F.length("_hex") > 0), try_cast(scientific, "decimal(5,2)")),
     ).when(F.col("_age_text").rlike(NUMERIC_TEXT), try_cast(F.col("_age_text"), "decimal(5,2)"))
+    long = F.col("_long")
+    whole = F.when(~F.col("_is_envelope"), long["age"]).when(F.col("_envelope_delete"), long["before"]["age"]).otherwise(long["after"]["age"])
+    exact = F.coalesce(F.when(F.col("_age_text").rlike(NUMERIC_TEXT), whole), exact)
     with_exact = with_bytes.select("*", exact.alias("_age_value"))
 
     img = F.col("_img")

@@ -5,7 +5,7 @@ left-joined to the customers, so every customer appears once and signals of unkn
 out. The mart is written as a new version and replaces the previous one only once complete.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from myolake.operators import telemetry as tel
@@ -72,3 +72,19 @@ def refresh_mart(spark: SparkSession, customers: DataFrame, telemetry: DataFrame
     ordered = built.repartitionByRange("user_id").sortWithinPartitions("user_id")
     table.write(ordered, table.next_version())
     return table.read(MART)
+
+
+def mart_versions(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The published versions of the mart, from 1 for the oldest: version, rows stored in it, and whether
+    it is the one that readers get. A run that failed or found no customers has published nothing."""
+    published = VersionedTable(spark, mart_root).versions()
+    paths = [r["path"] for r in published.collect()]
+    folder = F.regexp_extract("_metadata.file_path", r"/(v=[^/]+)/[^/]+$", 1)
+    stored = spark.read.schema(MART).parquet(*paths).groupBy(folder.alias("folder")).count() if paths else None
+    numbered = published.select(
+        F.row_number().over(Window.orderBy("version")).cast("bigint").alias("version"),
+        F.substring_index("path", "/", -1).alias("folder"),
+        (F.col("version") == F.max("version").over(Window.partitionBy())).alias("is_current"),
+    )
+    rows = numbered.join(stored, "folder", "left") if paths else numbered.withColumn("count", F.lit(0).cast("bigint"))
+    return rows.select("version", F.coalesce("count", F.lit(0)).alias("rows"), "is_current")

@@ -8,12 +8,13 @@ re-evaluates against a store the job itself has just changed.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from myolake.functions.text import try_cast
 from myolake.operators import reports as rep
 from myolake.schemas import REPORT_COLUMNS
 from myolake.sources.report_docs import ReportStore, import_reports, report_objects, unreadable_objects
 
 
-def _now() -> Column:
+def now() -> Column:
     """The time in UTC, whatever the session's zone, so that the newest object is the last written."""
     since_1970 = F.make_dt_interval(secs=(F.unix_micros(F.current_timestamp()).cast("decimal(20,0)") / 1000000))
     return F.lit("1970-01-01").cast("timestamp_ntz") + since_1970
@@ -68,7 +69,7 @@ def view_reports(
 
     new_docs = rep.reports_with_data(result.where(F.col("is_fresh")))
     if not new_docs.isEmpty():
-        store.publish(report_objects(new_docs, bucket, _now()))
+        store.publish(report_objects(new_docs, bucket, now()))
     return result.select("request_user_id", *REPORT_COLUMNS)
 
 
@@ -105,7 +106,7 @@ def publish_reports(
 
     new_docs = result.where(F.col("status") == "stored").select("report.*")
     if not new_docs.isEmpty():
-        store.publish(report_objects(new_docs, bucket, _now()))
+        store.publish(report_objects(new_docs, bucket, now()))
     return result.select("user_id", "status", "url")
 
 
@@ -126,5 +127,31 @@ def refresh_reports(
     fresh.write.mode("errorifexists").parquet(f"{run_path}/result")
     result = spark.read.parquet(f"{run_path}/result")
     if not result.isEmpty():
-        store.publish(report_objects(result, bucket, _now()))
+        store.publish(report_objects(result, bucket, now()))
     return result.select(*REPORT_COLUMNS)
+
+
+def repair_reports(
+    spark: SparkSession, live_dim: DataFrame, daily: DataFrame, store: ReportStore, as_of: Column, run_path: str
+) -> DataFrame:
+    """Replace stored documents that cannot be read by fresh reports, where the user has data.
+
+    Returns the readable documents of the store after the repair, with ``repaired`` for those replaced
+    now. No other object is written. Those still unreadable are listed in ``<run_path>/still_broken``.
+    """
+    broken = unreadable_objects(store.objects()).select("object_name", "bucket")
+    digits = F.regexp_extract("object_name", r"^report_(-?[1-9][0-9]*)\.json$", 1)
+    named = broken.withColumn("user_id", try_cast(F.when(digits != "", digits), "bigint")).where("user_id is not null")
+    latest = rep.latest_report_per_user(daily)
+    fresh = rep.reports_with_data(rep.assemble_reports(named.select("user_id"), live_dim, latest, as_of))
+    fresh.join(named.select("user_id", "bucket"), "user_id").write.parquet(f"{run_path}/repaired")
+    repaired = spark.read.parquet(f"{run_path}/repaired")
+    names = repaired.select(rep.object_name(F.col("user_id")).alias("object_name"), F.lit(True).alias("_repaired"))
+    broken.join(names, "object_name", "left_anti").write.parquet(f"{run_path}/still_broken")
+    if not repaired.isEmpty():
+        store.publish(report_objects(repaired, F.col("bucket"), now()))
+    return (
+        import_reports(store.objects(), as_of)
+        .join(names, "object_name", "left")
+        .select("object_name", *REPORT_COLUMNS, F.coalesce("_repaired", F.lit(False)).alias("repaired"))
+    )

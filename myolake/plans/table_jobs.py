@@ -7,19 +7,26 @@ stored reports are found again. Without it they write under a fresh run folder i
 ``spark.checkpoint.dir``. ``as_of`` stands in for "now" so that results are reproducible.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myolake import DEFAULT_AS_OF
+from myolake.functions.numbers import truncated_integer_or_zero
 from myolake.functions.times import as_of_literal
 from myolake.operators import cdc
 from myolake.operators import reports as rep
 from myolake.operators import telemetry as tel
+from myolake.operators import usage
+from myolake.operators.reconcile import reconcile_customers
 from myolake.plans import mart as mart_plan
 from myolake.plans import report_jobs
 from myolake.plans import summary as summary_plan
+from myolake.plans import telemetry_reports
+from myolake.plans.purge import Purged, purge_customers
 from myolake.plans.tables_io import append_daily_reports, clustered_write
-from myolake.schemas import EMG_READINGS, REPORT_COLUMNS
+from myolake.schemas import DAILY_USAGE_REPORTS, DIM_CUSTOMERS, EMG_FEED_TEXT, EMG_READINGS, REPORT_COLUMNS, STORED_REPORT_DOCS
 from myolake.session import run_folder
 from myolake.sources import csv_io
 from myolake.sources.report_docs import ReportStore, import_reports, report_objects, unreadable_objects
@@ -197,6 +204,44 @@ def telemetry_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tel.quality_by_day(tables.emg_readings, tables.crm_customers)
 
 
+def usage_sessions(spark: SparkSession, tables_dir: str, gap: timedelta = usage.GAP) -> DataFrame:
+    """Every user's usage sessions: signals that follow each other without a pause longer than ``gap``."""
+    return usage.usage_sessions(usage.usage_slots(Tables(spark, tables_dir).emg_readings, gap), gap)
+
+
+def crm_dimension_reconcile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers on whom the CRM extract and the dimension built from its changes disagree."""
+    return reconcile_customers(Tables(spark, tables_dir).crm_customers, _stored_dimension(spark, tables_dir, as_of))
+
+
+def _stored_dimension(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
+    """The latest dimension as a table, for jobs that read it several times."""
+    folder = f"{run_folder(spark, 'dimension')}/customers"
+    dim_latest_version(spark, tables_dir, as_of).write.parquet(folder)
+    return spark.read.schema(DIM_CUSTOMERS).parquet(folder)
+
+
+def deleted_customers_purge(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Rows removed per deleted customer from telemetry, upload lines, daily rows and stored reports.
+
+    The purged tables are published under ``output_dir``, where the next run goes on from them. The
+    dimension keeps its delete markers."""
+    tables, user = Tables(spark, tables_dir), F.col("user_id")
+    purged = {
+        "emg_readings": Purged(tables.path("emg_readings"), EMG_READINGS, user, user, "telemetry_rows"),
+        "emg_feed_text": Purged(tables.path("emg_feed_text"), EMG_FEED_TEXT, truncated_integer_or_zero(user), user, "feed_lines"),
+        "daily_usage_reports": Purged(tables.path("daily_usage_reports"), DAILY_USAGE_REPORTS, user, user, "daily_rows"),
+        "stored_report_docs": Purged(
+            tables.path("stored_report_docs"), STORED_REPORT_DOCS, F.col("object_name"), rep.object_name(user), "stored_reports"
+        ),
+    }
+    deleted = _stored_dimension(spark, tables_dir, as_of).where("is_deleted = 1").select(F.col("id").alias("user_id"))
+    run = run_folder(spark, "customer-purge")
+    return purge_customers(spark, deleted, purged, output_dir or f"{run}/tables", run)
+
+
 # ---- raw telemetry text and layouts -------------------------------------------------------------
 
 
@@ -344,3 +389,32 @@ def reports_force_refresh(
         spark, tables.report_requests, live, tables.daily_usage_reports, store, as_of_literal(as_of),
         run_folder(spark, "refresh-reports"),
     ).select(*REPORT_COLUMNS)
+
+
+def reports_from_telemetry(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The nightly way from raw telemetry to a stored report for every live customer with signals.
+
+    With an ``output_dir`` the next run reads only telemetry files that are new since."""
+    root = output_dir or run_folder(spark, "telemetry-reports")
+    telemetry = summary_stream.telemetry_stream(spark, *_src(Tables(spark, tables_dir), "emg_readings"))
+    telemetry_reports.update_daily_usage(spark, telemetry, root, as_of)
+    return telemetry_reports.store_customer_reports(
+        spark,
+        telemetry_reports.read_daily_usage(spark, root),
+        dim_live_customers(spark, tables_dir, as_of),
+        ReportStore(spark, f"{root}/reports"),
+        as_of,
+        run_folder(spark, "customer-reports"),
+    )
+
+
+def stored_reports_repair(
+    spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The readable stored reports after those that could not be read were made anew."""
+    tables, store, live = _report_inputs(spark, tables_dir, as_of, output_dir)
+    return report_jobs.repair_reports(
+        spark, live, tables.daily_usage_reports, store, as_of_literal(as_of), run_folder(spark, "report-repair")
+    )

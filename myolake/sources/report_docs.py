@@ -7,6 +7,7 @@ become files, one ``report_<id>.json`` each, which are what links lead to.
 """
 
 import uuid
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,13 +84,13 @@ def render_body(reports: DataFrame) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def report_objects(reports: DataFrame, bucket: str, written_at: Column, name: Column | None = None) -> DataFrame:
+def report_objects(reports: DataFrame, bucket: str | Column, written_at: Column, name: Column | None = None) -> DataFrame:
     """Store objects for report rows, named ``report_<user_id>.json`` unless a name is given."""
     from myolake.operators.reports import object_name
 
     return reports.select(
         (name if name is not None else object_name(F.col("user_id"))).alias("object_name"),
-        F.lit(bucket).alias("bucket"),
+        (F.lit(bucket) if isinstance(bucket, str) else bucket).alias("bucket"),
         written_at.alias("last_modified"),
         render_body(reports).alias("body"),
     )
@@ -151,6 +152,21 @@ class ReportStore:
         self.write(objects)
 
 
+def writer_address(folder: str, endpoint: str | None = None) -> str:
+    """The address by which the executors' own file writer reaches a folder that Spark knows.
+
+    Spark names S3 folders ``s3a://`` or ``s3n://``, other writers ``s3://``. ``endpoint`` is that of a store
+    other than Amazon's, with or without ``http://``. All other addresses are the same for both.
+    """
+    scheme, colon, rest = folder.partition("://")
+    if not colon or scheme not in ("s3", "s3a", "s3n"):
+        return folder
+    if not endpoint:
+        return f"s3://{rest}"
+    protocol, _, host = endpoint.rpartition("://")
+    return f"s3://{rest}?scheme={protocol or 'https'}&endpoint_override={quote(host.rstrip('/'), safe='')}"
+
+
 def export_named_files(objects: DataFrame, folder: str) -> None:
     """Write each object's body as ``<folder>/<object_name>``, whole UTF-8 bytes, from executors.
 
@@ -158,9 +174,10 @@ def export_named_files(objects: DataFrame, folder: str) -> None:
     it is complete, and every attempt of a task writes files of its own before that. A failed write
     raises in its task, which Spark retries and finally fails the job with.
     """
+    address = writer_address(folder, objects.sparkSession.conf.get("spark.hadoop.fs.s3a.endpoint", None))
 
     def write_partition(rows):
-        files, root = FileSystem.from_uri(folder)
+        files, root = FileSystem.from_uri(address)
         files.create_dir(root, recursive=True)
         for row in rows:
             unfinished = f"{root}/.{row['object_name']}.{uuid.uuid4().hex}"

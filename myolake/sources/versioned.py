@@ -32,6 +32,12 @@ class VersionedTable:
                 return None
             raise
 
+    def versions(self) -> DataFrame:
+        """(version, path) of every committed version."""
+        log = self._log()
+        log = self.spark.createDataFrame([], _LOG_SCHEMA) if log is None else log
+        return log.groupBy("version").agg(F.max("path").alias("path"))
+
     def latest(self, before: int | None = None) -> tuple[int, str] | None:
         """(version, path) of the greatest committed version, optionally below ``before``."""
         log = self._log()

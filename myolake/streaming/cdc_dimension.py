@@ -15,6 +15,7 @@ from myolake.functions.times import as_of_literal
 from myolake.operators import cdc
 from myolake.schemas import CRM_CDC_MESSAGES, DIM_SNAPSHOT
 from myolake.sources.versioned import IncrementalTable
+from myolake.streaming.files import file_stream
 
 
 class CustomerDimensionSink:
@@ -56,12 +57,7 @@ def message_stream(
     spark: SparkSession, source_path: str, max_files_per_trigger: int | None = None, glob: str | None = None
 ) -> DataFrame:
     """Messages from Parquet files arriving in ``source_path``, in stored order."""
-    reader = spark.readStream.schema(CRM_CDC_MESSAGES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_path)
+    return file_stream(spark, CRM_CDC_MESSAGES, source_path, max_files_per_trigger, glob)
 
 
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topics: str) -> DataFrame:

@@ -17,6 +17,7 @@ from myolake.operators import telemetry as tel
 from myolake.plans.summary import summary_from_partials
 from myolake.schemas import EMG_READINGS
 from myolake.sources.versioned import IncrementalTable
+from myolake.streaming.files import file_stream
 
 PARTIALS = StructType(
     [
@@ -60,12 +61,7 @@ def telemetry_stream(
 ) -> DataFrame:
     """Telemetry Parquet files in ``source_path``: the files already present form the backfill,
     later files are followed as they arrive."""
-    reader = spark.readStream.schema(EMG_READINGS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(source_path)
+    return file_stream(spark, EMG_READINGS, source_path, max_files_per_trigger, glob)
 
 
 class PartialsSink:

@@ -101,3 +101,19 @@ def test_a_hot_user_is_split_in_the_customer_join(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_ages_keep_all_digits_of_a_json_number(spark):
+    cases = [
+        ("12.34499999999999999999", "12.34"),
+        ("-12.34500000000000000000", "-12.35"),
+        ("999.99499999999999999999", "999.99"),
+        ("999.99500000000000000001", None),
+        ("12.345", "12.35"),
+        ('"12.34499999999999999999"', "12.34"),
+    ]
+    bodies = [form % number for number, _ in cases for form in ('{"id":5,"age":%s}', '{"op":"u","before":null,"after":{"id":5,"age": %s,"name":"x"}}')]
+    rows = [(0, n, body, None) for n, body in enumerate(bodies)]
+    messages = spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, value string, msg_ts timestamp_ntz")
+    found = classify_changes(messages, F.lit(None).cast("timestamp_ntz")).orderBy("seq").select("age").collect()
+    assert [r["age"] for r in found] == [age and Decimal(age) for _, age in cases for _ in range(2)]

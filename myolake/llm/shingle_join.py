@@ -4,19 +4,19 @@ Two sets with a Jaccard similarity of at least 3/4 differ in at most a quarter o
 each set's shingles in hash order, a prefix of a quarter plus k holds at least k that both share.
 Shingles that only one text has in its prefix cannot be among them, and a text with too few others
 has no partner; that settles nearly all texts. For the rest the prefixes are indexed: rare shingles
-one by one, and frequent ones in combinations of two, so that no common passage alone brings texts
-together. Candidates are verified on their whole sets.
+one by one, and frequent ones as the combination of all that a text has, so that no common passage alone
+brings texts together. Candidates are verified on their whole sets.
 
 Texts already in one group are not compared with each other, which keeps large groups of copies
-cheap: each text is first compared with the candidates it shares most with, and only texts of
-different groups meet in the full comparison.
+cheap: each text is first compared with the candidates it shares most with. Texts of different groups that
+have the same shingles in common with others form a class, of which one text is compared.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from myolake.llm.byte_kernels import (
@@ -36,14 +36,12 @@ from myolake.llm.tables import narrow, written
 SHINGLE_WORDS = 5
 # Prefixes are long enough for partners to share one shingle in this many of a text's.
 SHARED_PART = 5
-# Shingles in the prefixes of more texts than this count as frequent.
-FREQUENT = 50
 # Shared shingles sent to all tasks at once (48 MB); more of them take further passes.
 SHINGLES_PER_PASS = 4_000_000
 SHINGLES_PER_RANGE = 1_000_000
 # A task sends its sorted shingles when it holds this many.
 RUN_SHINGLES = 4_000_000
-LEADER_ROUNDS = 2
+LEADER_ROUNDS = 3
 
 
 def shingle_sets(raw: np.ndarray, offsets: np.ndarray, k: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -200,33 +198,15 @@ def _shared_in_prefix(texts: DataFrame, shared: DataFrame) -> DataFrame:
     return found
 
 
-def _index_keys(candidates: DataFrame, combine: bool) -> DataFrame:
-    """(row_key, n_shingles, key) for the index.
-
-    Without ``combine`` the keys are single shingles, rarest first, just enough of them that
-    partners share one. With it, the rare ones among these are keys, and frequent ones are combined: they
-    are dealt into fewer cells than partners have shingles in common, so two common ones fall
-    into one cell, and all pairs within a cell are keys. The number of cells is a power of two that
-    depends on the text's size; as a partner's may be the next one, each text uses two of them.
-    """
+def _index_keys(candidates: DataFrame) -> DataFrame:
+    """(row_key, n_shingles, key) for the index: shingles, rarest first, just enough that partners share one."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row_key, n, shared in zip(*(batch.column(c).to_pylist() for c in ("row_key", "n_shingles", "shared")), strict=True):
                 count = np.array([s["n"] for s in shared])
                 shingle = np.array([s["shingle"] for s in shared], np.int64)
-                least = int(_least_shared(np.int64(n)))
-                if not combine:
-                    out = [shingle[np.lexsort((shingle, count))][: len(shingle) - least + 1]]
-                else:
-                    first = np.lexsort((shingle, count))[: len(shingle) - least + 1]
-                    out = [shingle[first][count[first] <= FREQUENT]]
-                    # Partners that share frequent shingles alone have one among these first ones.
-                    frequent = np.sort(shingle[count > FREQUENT]) if count[first].max(initial=0) > FREQUENT else shingle[:0]
-                    cells = 1 << (least - 1).bit_length() - 1 if least > 1 else 0
-                    for m in {cells, cells // 2}:
-                        out.extend(_cell_pairs(frequent, m) if m else [frequent])
-                found = np.unique(np.concatenate(out))
+                found = shingle[np.lexsort((shingle, count))][: len(shingle) - int(_least_shared(np.int64(n))) + 1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), row_key)), pa.array(np.full(len(found), n)), pa.array(found)],
                     ["row_key", "n_shingles", "key"],
@@ -235,18 +215,6 @@ def _index_keys(candidates: DataFrame, combine: bool) -> DataFrame:
     return candidates.mapInArrow(keys, "row_key long, n_shingles long, key long")
 
 
-def _cell_pairs(shingles: np.ndarray, cells: int) -> Iterator[np.ndarray]:
-    """Hashes of all pairs of shingles that fall into the same of ``cells`` cells."""
-    cell = mix(shingles.view(np.uint64)) % np.uint64(cells)
-    order = np.argsort(cell, kind="stable")
-    cell, values = cell[order], mix(shingles[order].view(np.uint64))
-    for step in range(1, len(values)):
-        same = cell[step:] == cell[:-step]
-        if not same.any():
-            return
-        yield mix(values[:-step][same] * np.uint64(3) + values[step:][same] + np.uint64(cells)).view(np.int64)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) pairs whose whole sets have a Jaccard similarity of at least 3/4."""
 
@@ -269,28 +237,6 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _alike_in_prefix(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pairs that can still be partners given what their prefixes have in common.
-
-    Up to the end of the prefix that ends first, all common shingles are in both prefixes. After it
-    there can be no more of them than that text has shingles left. Far less is compared than the
-    whole sets.
-    """
-    prefixes = candidates.select("row_key", "n_shingles", F.col("shared.shingle").alias("prefix"))
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (batch.column(c).to_numpy() for c in ("left_n", "right_n"))
-            most = batch.column("common").to_numpy() + np.maximum(_after_prefix(a), _after_prefix(b))
-            yield batch.select(["a", "b"]).filter(pa.array(7 * most >= 3 * (a + b)))
-
-    return (
-        pairs.join(prefixes.toDF("a", "left_n", "left"), "a").join(prefixes.toDF("b", "right_n", "right"), "b")
-        .select("a", "b", "left_n", "right_n", F.size(F.array_intersect("left", "right")).alias("common"))
-        .mapInArrow(possible, "a long, b long")
-    )
-
-
 def _whole_sets(texts: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -302,12 +248,12 @@ def _whole_sets(texts: DataFrame) -> DataFrame:
     return texts.select("row_key", "text").mapInArrow(sets, "row_key long, shingles binary").dropDuplicates(["row_key"])
 
 
-def _with_groups(keys: DataFrame, groups: DataFrame | None) -> DataFrame:
+def _with_groups(rows: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Add each text's group so far: its own key if it has no link yet."""
     if groups is None:
-        return keys.withColumn("group", F.col("row_key"))
-    return keys.join(groups.toDF("row_key", "component"), "row_key", "left").select(
-        "row_key", "n_shingles", "key", F.coalesce("component", "row_key").alias("group")
+        return rows.withColumn("group", F.col("row_key"))
+    return rows.join(groups.toDF("row_key", "component"), "row_key", "left").select(
+        *rows.columns, F.coalesce("component", "row_key").alias("group")
     )
 
 
@@ -329,30 +275,89 @@ def linked_texts(texts: DataFrame, ranges: int) -> DataFrame:
     sets = written(_whole_sets(narrow(texts, candidates.select("row_key"), "row_key")), "shingle-sets")
 
     links, groups = None, None
-    single = written(_index_keys(candidates, combine=False), "index-keys")
-    for _ in range(LEADER_ROUNDS):
-        # One comparison per text: with the leader, the least text of another group under a key, that
-        # it shares most keys with.
+    single = written(_index_keys(candidates), "index-keys")
+    for turn in range(LEADER_ROUNDS):
+        # One comparison per text: with the leader, some text of another group under a key, that it shares
+        # most keys with. Each round has other leaders, so that a text that one leader missed meets another.
         keys = _with_groups(single, groups)
-        leaders = keys.groupBy("key").agg(F.min(F.struct("group", "row_key")).alias("leader"))
+        leaders = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "row_key"), "group", "row_key")).alias("leader"))
         met = keys.join(leaders, "key").where("leader.group <> group").groupBy("row_key", "leader.row_key").count()
         met = met.toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
         found = written(_verified(met.select("a", "b"), sets), "text-links")
         links = found if links is None else links.union(found)
         groups = written(connected_components(links), "text-groups")
 
-    # All pairs of texts that share a key and are not in one group yet. Partners share a single key
-    # too, so only texts that do with another group need the full index.
+    # Partners share a single key too, so only texts that do with another group can have more links.
     still_open = _keys_of_several_groups(_with_groups(single, groups)).select("row_key").distinct()
-    unsettled = written(candidates.join(still_open, "row_key"), "unsettled-texts")
-    open_keys = written(
-        _keys_of_several_groups(_with_groups(_index_keys(unsettled, combine=True), groups)), "open-keys"
+    unsettled = written(_with_groups(candidates.join(still_open, "row_key"), groups), "unsettled-texts")
+    return connected_components(links.union(written(_links_between_groups(unsettled, sets), "text-links")))
+
+
+def _of_several_groups(marks: DataFrame) -> DataFrame:
+    """The rows whose shingle occurs in texts of more than one group."""
+    spread = marks.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    return marks.join(spread.where("least <> most").select("shingle"), "shingle")
+
+
+def _links_between_groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) links that join all groups with texts alike.
+
+    What texts of different groups have in common are shingles that several groups have. Texts with the same
+    ones form a class, however many they are, such as all those with one common passage. The sizes alone
+    then tell who is linked: if a text is linked to any of a class, it is to the class's smallest one. So
+    only the smallest texts of the classes are compared with each other. For each class that gives the
+    largest size up to which its texts belong to the component of its smallest one. Classes that lie
+    within one and the same group need no comparison.
+    """
+    in_prefix = _of_several_groups(texts.select("row_key", "n_shingles", "group", F.explode("shared.shingle").alias("shingle")))
+    enough = F.floor(F.ceil(F.col("n_shingles") * 0.75) / SHARED_PART)
+    possible = in_prefix.groupBy("row_key", "n_shingles", "group").count().where(F.col("count") > enough).drop("count")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                shingles = np.frombuffer(batch.column("shingles")[i].as_buffer(), np.int64)
+                same = [pa.array(np.full(len(shingles), batch.column(c)[i].as_py())) for c in ("row_key", "n_shingles", "group")]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(shingles)], ["row_key", "n_shingles", "group", "shingle"])
+
+    rows = written(possible.join(sets, "row_key").mapInArrow(spread, "row_key long, n_shingles long, group long, shingle long"), "open-shingles")
+    common = written(_of_several_groups(rows), "common-shingles")
+    # More than the common shingles cannot be shared, and partners share 3/4 of either text.
+    marked = common.groupBy("row_key", "n_shingles", "group").agg(
+        F.count("*").alias("n_common"), F.struct(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(i), "shingle")) for i in (1, 2))).alias("class")
+    ).where("4 * n_common >= 3 * n_shingles")
+    marked = written(marked, "text-classes")
+    classes = marked.groupBy("class").agg(
+        F.min(F.struct("n_shingles", "row_key")).alias("first"),
+        F.first("n_common").alias("n_common"),
+        F.min("group").alias("from_group"),
+        F.max("group").alias("to_group"),
     )
-    other = open_keys.select("key", F.col("row_key").alias("b"), F.col("n_shingles").alias("other_n"), F.col("group").alias("other_group"))
-    near_size = "4 * least(n_shingles, other_n) >= 3 * greatest(n_shingles, other_n)"
-    pairs = open_keys.join(other, "key").where(f"group < other_group and {near_size}").select(F.col("row_key").alias("a"), "b").distinct()
-    pairs = _alike_in_prefix(pairs, candidates)
-    return connected_components(links.union(written(_verified(pairs, sets), "text-links")))
+    classes = written(classes.select("class", "n_common", "from_group", "to_group", "first.n_shingles", "first.row_key"), "classes")
+
+    # Rarest shingles first, two sets with enough in common have one in common early on in both: the larger
+    # text among those not needed for 3/4 of its size, the smaller one for 6/7.
+    marks = written(common.select("row_key", "shingle").join(classes.drop("class"), "row_key"), "class-shingles")
+    order = Window.partitionBy("row_key").orderBy("spread", "shingle")
+    placed = marks.join(marks.groupBy("shingle").agg(F.count("*").alias("spread")), "shingle").withColumn("place", F.row_number().over(order))
+    early = written(placed.where("place <= n_common - (3 * n_shingles + 3) div 4 + 1"), "class-prefixes")
+    smaller = early.where("place <= n_common - (6 * n_shingles + 6) div 7 + 1").selectExpr(
+        "shingle", "row_key AS a", "n_shingles AS a_n", "from_group AS a_from", "to_group AS a_to"
+    )
+    near_size = "(a_n < n_shingles or a_n = n_shingles and a < row_key) and 4 * a_n >= 3 * n_shingles"
+    apart = "least(a_from, from_group) < greatest(a_to, to_group)"
+    pairs = written(smaller.join(early, "shingle").where(f"{near_size} and {apart}").select("a", F.col("row_key").alias("b")).distinct(), "class-pairs")
+    shared = marks.groupBy("row_key", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
+    met = pairs.join(shared.toDF("a", "a_n", "a_shingles"), "a").join(shared.toDF("b", "b_n", "b_shingles"), "b").select(
+        "a", "b", "a_n", "b_n", (7 * F.size(F.array_intersect("a_shingles", "b_shingles"))).alias("room")
+    )
+    met = written(met.where("3 * (a_n + b_n) <= room"), "class-links")
+
+    rooms = met.selectExpr("a AS first", "room - 3 * b_n AS room").union(met.selectExpr("b", "room - 3 * a_n"))
+    rooms = rooms.union(classes.selectExpr("row_key", "7 * n_common - 3 * n_shingles")).groupBy("first").agg(F.max("room").alias("room"))
+    of_class = classes.select("class", F.col("row_key").alias("first")).join(rooms, "first")
+    within = marked.join(of_class, "class").where("3 * n_shingles <= room and row_key <> first").select(F.col("first").alias("a"), F.col("row_key").alias("b"))
+    return within.union(met.select("a", "b"))
 
 
 def similar_documents(documents: DataFrame) -> DataFrame:

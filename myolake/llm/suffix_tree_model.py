@@ -175,7 +175,7 @@ def _run_counts(texts: DataFrame, words: DataFrame, longest: int, range_bits: in
         def keys_of(tokens: Tokens, length=length) -> list[np.ndarray]:
             # Fewer bits are enough for a filter, and less to exchange.
             keys = tokens.runs(length)[_candidates(tokens, length, filters[length - 1].value)]
-            return [keys >> np.uint64(16) << np.uint64(16)]
+            return [keys >> np.uint64(24) << np.uint64(24)]
 
         filters[length] = send(_filter(_count(texts, keys_of, range_bits, least)))
 
@@ -335,6 +335,8 @@ def score_texts(
     for _, runs in _run_counts(learned, words, longest, range_bits, least_count).items():
         level, states = _grow(runs, level, least_gain)
         more = level.where("kept").select("key", F.log10("p").alias("value")).union(states)
+        # Single precision leaves bytes empty, which then take no room in the exchange.
+        more = more.select("key", F.col("value").cast("float").cast("double").alias("value"))
         tree = more if tree is None else tree.union(more)
 
     model = words.select("key", F.col("n").cast("double").alias("value"))

@@ -203,14 +203,16 @@ def _index_keys(candidates: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row_key, n, shared in zip(*(batch.column(c).to_pylist() for c in ("row_key", "n_shingles", "shared")), strict=True):
-                count = np.array([s["n"] for s in shared])
-                shingle = np.array([s["shingle"] for s in shared], np.int64)
-                found = shingle[np.lexsort((shingle, count))][: len(shingle) - int(_least_shared(np.int64(n))) + 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), row_key)), pa.array(np.full(len(found), n)), pa.array(found)],
-                    ["row_key", "n_shingles", "key"],
-                )
+            row_key, n = (batch.column(c).to_numpy() for c in ("row_key", "n_shingles"))
+            sizes = batch.column("shared").value_lengths().to_numpy().astype(np.int64)
+            count, shingle = (batch.column("shared").flatten().field(c).to_numpy() for c in ("n", "shingle"))
+            text_of = np.repeat(np.arange(len(n)), sizes)
+            order = np.lexsort((shingle, count, text_of))
+            place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = place <= (sizes - _least_shared(n))[text_of]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row_key[text_of[kept]]), pa.array(n[text_of[kept]]), pa.array(shingle[order[kept]])], ["row_key", "n_shingles", "key"]
+            )
 
     return candidates.mapInArrow(keys, "row_key long, n_shingles long, key long")
 

@@ -344,11 +344,13 @@ def _links_between_groups(texts: DataFrame, sets: DataFrame) -> DataFrame:
     placed = marks.join(marks.groupBy("shingle").agg(F.count("*").alias("spread")), "shingle").withColumn("place", F.row_number().over(order))
     early = written(placed.where("place <= n_common - (3 * n_shingles + 3) div 4 + 1"), "class-prefixes")
     smaller = early.where("place <= n_common - (6 * n_shingles + 6) div 7 + 1").selectExpr(
-        "shingle", "row_key AS a", "n_shingles AS a_n", "from_group AS a_from", "to_group AS a_to"
+        "shingle", "row_key AS a", "n_shingles AS a_n", "from_group AS a_from", "to_group AS a_to", "n_common - place AS a_after"
     )
+    # From the first shingle in common on, no more can be shared than either text has left.
+    enough_left = "7 * (1 + least(a_after, n_common - place)) >= 3 * (a_n + n_shingles)"
     near_size = "(a_n < n_shingles or a_n = n_shingles and a < row_key) and 4 * a_n >= 3 * n_shingles"
     apart = "least(a_from, from_group) < greatest(a_to, to_group)"
-    pairs = written(smaller.join(early, "shingle").where(f"{near_size} and {apart}").select("a", F.col("row_key").alias("b")).distinct(), "class-pairs")
+    pairs = written(smaller.join(early, "shingle").where(f"{near_size} and {apart} and {enough_left}").select("a", F.col("row_key").alias("b")).distinct(), "class-pairs")
     shared = marks.groupBy("row_key", "n_shingles").agg(F.collect_list("shingle").alias("shingles"))
     met = pairs.join(shared.toDF("a", "a_n", "a_shingles"), "a").join(shared.toDF("b", "b_n", "b_shingles"), "b").select(
         "a", "b", "a_n", "b_n", (7 * F.size(F.array_intersect("a_shingles", "b_shingles"))).alias("room")

@@ -7,7 +7,8 @@ stored reports are found again. Without it they write under a fresh run folder i
 ``spark.checkpoint.dir``. ``as_of`` stands in for "now" so that results are reproducible.
 """
 
-from datetime import timedelta
+import secrets
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from myolake import DEFAULT_AS_OF
 from myolake.functions.numbers import truncated_integer_or_zero
 from myolake.functions.times import as_of_literal
-from myolake.operators import cdc
+from myolake.operators import activity, cdc, history
 from myolake.operators import reports as rep
 from myolake.operators import telemetry as tel
 from myolake.operators import usage
+from myolake.operators.dropout import HORIZON, activity_periods
+from myolake.operators.dropout import dropout_risk as rate_dropout
 from myolake.operators.reconcile import reconcile_customers
+from myolake.operators.research import SHARED_BY, research_rows
 from myolake.plans import mart as mart_plan
 from myolake.plans import report_jobs
 from myolake.plans import summary as summary_plan
@@ -121,6 +125,16 @@ def dimension_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT
     return cdc.dimension_changes(versions, start, end)
 
 
+def customer_history(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of every customer with the period in which it was in force."""
+    return history.customer_history(cdc.timed_versions(_classified(spark, tables_dir, as_of)))
+
+
+def usage_by_country(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly active patients and signals per country and device type, with all subtotals."""
+    return history.usage_by_country(Tables(spark, tables_dir).emg_readings, customer_history(spark, tables_dir, as_of))
+
+
 # ---- telemetry aggregates -----------------------------------------------------------------------
 
 
@@ -209,6 +223,55 @@ def usage_sessions(spark: SparkSession, tables_dir: str, gap: timedelta = usage.
     return usage.usage_sessions(usage.usage_slots(Tables(spark, tables_dir).emg_readings, gap), gap)
 
 
+def usage_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users are still active in each week after the one they began in."""
+    return activity.usage_retention(Tables(spark, tables_dir).emg_readings)
+
+
+def signal_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the signal of every user's muscles changes over time."""
+    return activity.signal_trends(Tables(spark, tables_dir).emg_readings)
+
+
+def monthly_usage_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage totals per user and calendar month."""
+    return activity.monthly_usage(Tables(spark, tables_dir).daily_usage_reports)
+
+
+def dropout_risk(
+    spark: SparkSession, tables_dir: str, cutoff: datetime | None = None, horizon: timedelta = HORIZON
+) -> DataFrame:
+    """Every user's risk of having no signal within ``horizon`` after ``cutoff``, which is one horizon
+    before the latest signal if not given."""
+    telemetry = Tables(spark, tables_dir).emg_readings
+    if cutoff is None:
+        latest = telemetry.agg(F.max("signal_time")).first()[0]
+        cutoff = (latest or datetime(1970, 1, 1)) - horizon
+    folder = f"{run_folder(spark, 'dropout-risk')}/users"
+    periods = activity_periods(telemetry, F.lit(str(cutoff)).cast("timestamp_ntz"), horizon)
+    periods.write.parquet(folder)
+    return rate_dropout(spark.read.schema(periods.schema).parquet(folder), horizon)
+
+
+def research_export(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    secret: bytes | None = None,
+    shared_by: int = SHARED_BY,
+) -> DataFrame:
+    """Telemetry under pseudonyms, written as a table of its own and read back.
+
+    Exports under the same secret use the same pseudonyms. Without one, each export has its own."""
+    live = dim_live_customers(spark, tables_dir, as_of)
+    rows = research_rows(Tables(spark, tables_dir).emg_readings, live, secret or secrets.token_bytes(32), shared_by)
+    target = output_dir or f"{run_folder(spark, 'research-export')}/signals"
+    # Ordered by pseudonym, as the order that joins leave behind would follow the customer ids.
+    rows.sortWithinPartitions("pseudonym").write.parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def crm_dimension_reconcile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customers on whom the CRM extract and the dimension built from its changes disagree."""
     return reconcile_customers(Tables(spark, tables_dir).crm_customers, _stored_dimension(spark, tables_dir, as_of))

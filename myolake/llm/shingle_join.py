@@ -13,6 +13,7 @@ have the same shingles in common with others form a class, of which one text is
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from myolake.llm.byte_kernels import (
     text_slices,
 )
 from myolake.llm.components import connected_components
-from myolake.llm.tables import narrow, written
+from myolake.llm.tables import narrow, settled, written
 
 SHINGLE_WORDS = 5
 # Prefixes are long enough for partners to share one shingle in this many of a text's.
@@ -287,12 +288,12 @@ def linked_texts(texts: DataFrame, ranges: int) -> DataFrame:
         met = met.toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
         found = written(_verified(met.select("a", "b"), sets), "text-links")
         links = found if links is None else links.union(found)
-        groups = written(connected_components(links), "text-groups")
+        groups = settled(partial(connected_components, links), "text-groups")
 
     # Partners share a single key too, so only texts that do with another group can have more links.
     still_open = _keys_of_several_groups(_with_groups(single, groups)).select("row_key").distinct()
     unsettled = written(_with_groups(candidates.join(still_open, "row_key"), groups), "unsettled-texts")
-    return connected_components(links.union(written(_links_between_groups(unsettled, sets), "text-links")))
+    return connected_components(links.union(settled(partial(_links_between_groups, unsettled, sets), "text-links")))
 
 
 def _of_several_groups(marks: DataFrame) -> DataFrame:
@@ -381,7 +382,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     copies = described.where("set_id is not null").join(classes.select("row_key"), "row_key", "left_anti").select("row_key").distinct()
     texts = narrow(keyed, copies, "row_key", "left_anti")
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = linked_texts(texts, max(1, -(-total // 3 // SHINGLES_PER_RANGE)))
+    groups = settled(partial(linked_texts, texts, max(1, -(-total // 3 // SHINGLES_PER_RANGE))), "text-groups")
     named = classes.join(groups.toDF("row_key", "component"), "row_key", "left").withColumn("component", F.coalesce("component", "row_key"))
     names = named.groupBy("component").agg(F.min("least").alias("component_id"))
     of_set = named.join(names, "component").select("set_id", "component_id")
@@ -395,7 +396,8 @@ def one_of_each_group(documents: DataFrame, key: str) -> DataFrame:
     ``key`` is a column that is unique per row, as doc_ids can repeat or be null. A row with a null
     doc_id stays only if its whole group has none.
     """
-    groups = similar_documents(documents.select(F.col(key).alias("doc_id"), "text")).toDF(key, "n_shingles", "component_id")
+    texts = documents.select(F.col(key).alias("doc_id"), "text")
+    groups = settled(partial(similar_documents, texts), "document-groups").toDF(key, "n_shingles", "component_id")
     members = written(groups.join(documents.select(key, "doc_id"), key), "group-members")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", F.col(key).alias("key")))
     kept = members.groupBy("component_id").agg(first["key"].alias(key)).select(key)

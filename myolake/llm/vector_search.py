@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
+QUERIES_AT_ONCE = 32
 SEGMENTS = (1, 4, 16)
 
 _BLOCK = "dim int, block long, ids binary, vectors binary"
@@ -22,8 +23,8 @@ _BLOCK = "dim int, block long, ids binary, vectors binary"
 
 def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector array<long>): components scaled and rounded down. Vectors that are null or
-    empty or hold a null, infinite or NaN component are left out."""
-    usable = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
+    empty or hold a null, infinite or NaN component are left out, as are those without an id."""
+    usable = "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
     return vectors.where(usable).select(
         F.col("vec_id").cast("long"), F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
     )
@@ -74,21 +75,23 @@ def best_in_block(
     # Room for rounding in the bounds.
     slack = 1e-9 * np.linalg.norm(x, axis=1)[:, None] * np.linalg.norm(y, axis=1).max() + 1e-6
     out = []
-    for at in range(0, len(x), 128):
-        q = slice(at, at + 128)
+    for at in range(0, len(x), QUERIES_AT_ONCE):
+        q = slice(at, at + QUERIES_AT_ONCE)
+        left = np.arange(len(ids))  # candidates that are still possible for some of the queries
         possible = ids[None, :] != query_ids[q, None]
-        if len(ids) > k + 1 and levels:
-            # Exact products with the k + 1 candidates of highest tightest bound give a floor that
-            # the k-th best score cannot fall below (one of them may be the query itself).
-            fine = levels[-1][0][q] @ levels[-1][1].T
-            top = np.argpartition(-fine, k, axis=1)[:, : k + 1]
-            scores = np.einsum("qd,qkd->qk", x[q], y[top])
+        for query_features, features in levels:
+            if len(left) <= k:
+                break
+            bound = np.where(possible, query_features[q] @ features[left].T, -np.inf)
+            # The k-th best score cannot fall below the least of any k exact ones.
+            top = np.argpartition(-bound, k - 1)[:, :k]
+            scores = np.einsum("qd,qkd->qk", x[q], y[left[top]])
             scores[~np.take_along_axis(possible, top, axis=1)] = -np.inf
-            floor = np.sort(scores, axis=1)[:, 1:2] - slack[q]
-            for left, right in levels[:-1]:
-                possible &= left[q] @ right.T + slack[q] >= floor
-            possible &= fine + slack[q] >= floor
+            possible &= bound + slack[q] >= scores.min(axis=1, keepdims=True) - slack[q]
+            some = possible.any(axis=0)
+            left, possible = left[some], possible[:, some]
         rows, cols = np.nonzero(possible)
+        cols = left[cols]
         for part in range(0, len(rows), 1 << 16):
             r, c = rows[part : part + (1 << 16)], cols[part : part + (1 << 16)]
             out.append((r + at, c, np.einsum("nd,nd->n", queries[r + at], vectors[c])))
@@ -107,15 +110,18 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     Both tables are (vec_id long, vector array<long>). Each pair of a query block and a candidate
     block is one row of work, so no task holds more than two blocks, whatever the table sizes.
-    Rows that repeat a vec_id compete as rows of their own.
+    Candidates are dealt into as many groups as the cluster has cores, and each group gets all query
+    blocks, so that the search runs everywhere even if all vectors have one length. Rows that repeat a
+    vec_id compete as rows of their own, but not for queries with that id.
     """
+    groups = queries.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, -(-queries.count() // QUERY_BLOCK))
-    query_blocks = _blocks(queries.repartition(tasks), QUERY_BLOCK)
-    pairs = (
-        _blocks(vectors, CANDIDATE_BLOCK)
-        .repartition("block")
-        .join(query_blocks.toDF("dim", "query_block", "query_ids", "queries"), "dim")
-    )
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    query_blocks = _blocks(queries.repartition(tasks), QUERY_BLOCK).toDF("dim", "query_block", "query_ids", "queries")
+    # Blocks are numbered by the task that packs them, from its number shifted by 32 bits.
+    candidates = _blocks(vectors.repartition(groups), CANDIDATE_BLOCK)
+    candidates = candidates.withColumn("group", F.shiftright("block", 32).cast("int"))
+    pairs = candidates.repartition(groups, "dim", "group").join(query_blocks.withColumn("group", every_group), ["dim", "group"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -121,7 +121,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     # Blocks are numbered by the task that packs them, from its number shifted by 32 bits.
     candidates = _blocks(vectors.repartition(groups), CANDIDATE_BLOCK)
     candidates = candidates.withColumn("group", F.shiftright("block", 32).cast("int"))
-    pairs = candidates.repartition(groups, "dim", "group").join(query_blocks.withColumn("group", every_group), ["dim", "group"])
+    # With more partitions than groups, few groups share one.
+    pairs = candidates.repartition(8 * groups, "dim", "group").join(query_blocks.withColumn("group", every_group), ["dim", "group"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,11 +19,17 @@ STRETCH = "30 days"
 SLOT_KEY = ("user_id", "report_date", "slot")
 
 
-def usage_slots(telemetry: DataFrame, gap: timedelta = GAP) -> DataFrame:
-    """Figures per user, date and slot of ``gap``; signals without a time are left out."""
+def usage_slots(telemetry: DataFrame, gap: timedelta = GAP, tasks: int | None = None) -> DataFrame:
+    """Figures per user, date and slot of ``gap``; signals without a time are left out.
+
+    With ``tasks``, signals are dealt to so many tasks by user and date before they are added up. Most users
+    have few signals in a slot, so adding up first would hold nearly all rows of a task in memory.
+    """
     width = f"{gap // timedelta(microseconds=1)} microseconds"
-    timed = telemetry.where(F.col("signal_time").isNotNull()).withColumn("slot", F.window("signal_time", width)["start"])
-    return timed.groupBy("user_id", F.to_date("signal_time").alias("report_date"), "slot").agg(
+    timed = telemetry.where(F.col("signal_time").isNotNull()).withColumn("report_date", F.to_date("signal_time"))
+    if tasks:
+        timed = timed.repartition(tasks, "user_id", "report_date")
+    return timed.withColumn("slot", F.window("signal_time", width)["start"]).groupBy(*SLOT_KEY).agg(
         F.min("signal_time").alias("first_signal"),
         F.max("signal_time").alias("last_signal"),
         F.count(F.lit(1)).alias("signals"),
@@ -51,8 +57,10 @@ def _begins(start: str, end: str, keys: list[str], gap: timedelta) -> Column:
     return F.when(F.col(start) - before <= F.lit(gap), 0).otherwise(1)
 
 
-def _joined(pieces: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+def _joined(pieces: DataFrame, keys: list[str], gap: timedelta, tasks: int | None = None) -> DataFrame:
     """Pieces of sessions with the same keys, put together where the pause between them is short."""
+    if tasks:
+        pieces = pieces.repartition(tasks, *keys)
     so_far = Window.partitionBy(*keys).orderBy("session_start").rowsBetween(Window.unboundedPreceding, 0)
     numbered = pieces.withColumn("_new", _begins("session_start", "session_end", keys, gap)).withColumn("_session", F.sum("_new").over(so_far))
     return numbered.groupBy(*keys, "_session").agg(
@@ -60,11 +68,12 @@ def _joined(pieces: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
     )
 
 
-def usage_sessions(slots: DataFrame, gap: timedelta = GAP) -> DataFrame:
+def usage_sessions(slots: DataFrame, gap: timedelta = GAP, tasks: int | None = None) -> DataFrame:
     """One row per session: a user's signals, each at most ``gap`` after the one before.
 
     Sessions are cut within each stretch of a user's time. Only those that reach close to a border of
-    their stretch can go on in the next one; these few are then compared per user.
+    their stretch can go on in the next one; these few are then compared per user. ``tasks`` is the number
+    of tasks for either step; without it the session's setting counts.
     """
     pieces = slots.select(
         "user_id",
@@ -73,10 +82,10 @@ def usage_sessions(slots: DataFrame, gap: timedelta = GAP) -> DataFrame:
         F.col("last_signal").alias("session_end"),
         "signals",
     )
-    within = _joined(pieces, ["user_id", "_stretch"], gap)
+    within = _joined(pieces, ["user_id", "_stretch"], gap, tasks)
     at_border = (F.col("session_start") - F.col("_stretch.start") <= F.lit(gap)) | (F.col("_stretch.end") - F.col("session_end") <= F.lit(gap))
     placed = within.withColumn("_stretch", F.when(~at_border, F.col("_stretch.start")))
-    return _joined(placed, ["user_id", "_stretch"], gap).select("user_id", "session_start", "session_end", "signals")
+    return _joined(placed, ["user_id", "_stretch"], gap, tasks).select("user_id", "session_start", "session_end", "signals")
 
 
 def daily_usage_rows(slots: DataFrame, as_of: Column, gap: timedelta = GAP) -> DataFrame:

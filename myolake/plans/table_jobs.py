@@ -24,6 +24,7 @@ from myolake.operators.dropout import HORIZON, activity_periods
 from myolake.operators.dropout import dropout_risk as rate_dropout
 from myolake.operators.reconcile import reconcile_customers
 from myolake.operators.research import SHARED_BY, research_rows
+from myolake.operators.sizing import tasks_for
 from myolake.plans import mart as mart_plan
 from myolake.plans import report_jobs
 from myolake.plans import summary as summary_plan
@@ -220,7 +221,9 @@ def telemetry_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_sessions(spark: SparkSession, tables_dir: str, gap: timedelta = usage.GAP) -> DataFrame:
     """Every user's usage sessions: signals that follow each other without a pause longer than ``gap``."""
-    return usage.usage_sessions(usage.usage_slots(Tables(spark, tables_dir).emg_readings, gap), gap)
+    telemetry = Tables(spark, tables_dir).emg_readings
+    tasks = tasks_for(telemetry)
+    return usage.usage_sessions(usage.usage_slots(telemetry, gap, tasks), gap, tasks)
 
 
 def usage_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from myolake.operators import usage
+from myolake.operators import sizing, usage
 from myolake.plans import table_jobs
 from myolake.schemas import EMG_READINGS
 from myolake.sources.tables import Tables
@@ -58,6 +58,17 @@ def test_a_very_active_user_is_spread_over_tasks(spark):
     assert sum(with_rows) == 12_000 and len(with_rows) > 1 and max(with_rows) < 12_000
 
 
+def test_session_tasks_stay_small_as_telemetry_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    start = datetime(2024, 1, 1)
+    times = [(u, start + i * timedelta(hours=u % 7 + 1)) for u in range(300) for i in range(20)]
+    signals(spark, times).coalesce(1).write.parquet(str(tmp_path / "emg_readings.parquet"))
+    found = table_jobs.usage_sessions(spark, str(tmp_path))
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) > 40 and max(per_task) < 600
+    assert Counter(tuple(r) for r in found.collect()) == expected_sessions(times, usage.GAP)
+
+
 def test_reports_follow_telemetry_file_by_file(spark, tables_odd, tmp_path):
     tables = Tables(spark, tables_odd)
     folder, kept, full = tmp_path / "tables", str(tmp_path / "kept"), None

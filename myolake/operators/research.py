@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from myolake.functions.text import strip_space
 from myolake.operators.barrier import barrier
+from myolake.operators.sizing import ROWS_PER_TASK, tasks_for
 
 TRAITS = ("age_band", "gender", "country")
 # A combination of traits is shown only if at least this many patients share it.
@@ -33,8 +34,12 @@ def research_rows(telemetry: DataFrame, live_dim: DataFrame, secret: bytes, shar
 
     Customers whose traits fewer than ``shared_by`` exported customers share are shown without any trait.
     If there are fewer than ``shared_by`` of these in all, their signals are left out.
+
+    Signals are dealt to tasks of about the same size, in which they can be sorted. Customers with more
+    signals than one task should hold have them in several parts.
     """
-    first = telemetry.groupBy("user_id").agg(F.min("signal_time").alias("_first"))
+    first = telemetry.groupBy("user_id").agg(F.min("signal_time").alias("_first"), F.count("*").alias("_signals"))
+    parts = F.ceil(F.col("_signals") / ROWS_PER_TASK)
     customers = live_dim.select(
         F.col("id").alias("user_id"),
         (F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"),
@@ -46,11 +51,17 @@ def research_rows(telemetry: DataFrame, live_dim: DataFrame, secret: bytes, shar
     released = (
         customers.join(groups, list(TRAITS))
         .where(shown | (masked >= shared_by))
-        .select("user_id", "_first", *(F.when(shown, F.col(c)).alias(c) for c in TRAITS))
+        .select("user_id", "_first", parts.alias("_parts"), *(F.when(shown, F.col(c)).alias(c) for c in TRAITS))
         .withColumn("pseudonym", pseudonyms(F.col("user_id"), secret))
     )
+    every_part = barrier(released).withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    busy = first.where(parts > 1).select("user_id", parts.alias("_of"))
+    part = F.pmod(F.xxhash64(*telemetry.columns), F.coalesce("_of", F.lit(1)))
+    dealt = telemetry.join(F.broadcast(busy), "user_id", "left").withColumn("_part", part)
+    tasks = tasks_for(telemetry)
+    dealt, every_part = (rows.repartition(tasks, "user_id", "_part") for rows in (dealt, every_part))
     since = F.unix_micros(F.col("signal_time").cast("timestamp")) - F.unix_micros(F.col("_first").cast("timestamp"))
-    return telemetry.join(barrier(released), "user_id").select(
+    return dealt.join(every_part, ["user_id", "_part"]).select(
         "pseudonym",
         *TRAITS,
         "prosthesis_type",

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from myolake.operators import activity
+from myolake.operators import activity, research, sizing
 from myolake.operators.research import research_rows
 from myolake.plans import table_jobs
 from myolake.schemas import EMG_READINGS
@@ -78,6 +78,22 @@ def test_research_export_leaves_out_few_masked_customers(spark):
     assert len(other) == 4 and not other & {r.pseudonym for r in found}
 
 
+def test_research_export_splits_a_very_active_customer(spark, monkeypatch):
+    for module in (research, sizing):
+        monkeypatch.setattr(module, "ROWS_PER_TASK", 100)
+    live = spark.createDataFrame([(i, Decimal(30), "f", "Chile") for i in range(1, 9)], "id long, age decimal(5,2), gender string, country string")
+    start = datetime(2024, 1, 1)
+    # Made up: customer 1 has nearly all signals, some of them twice.
+    signals = [(1, "arm", "wrist", 1, 1, Decimal(1), start + timedelta(seconds=s // 2 * 2)) for s in range(4000)]
+    signals += [(i, "arm", "wrist", 1, 1, Decimal(1), start) for i in range(2, 10)]
+    found = research_rows(spark.createDataFrame(signals, EMG_READINGS), live, b"a", 4)
+    per_task = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4007 and max(per_task) < 1000
+    counts = sorted(r["count"] for r in found.groupBy("pseudonym").count().collect())
+    assert counts == [1] * 7 + [4000]
+    assert found.agg(F.sum("seconds_since_first")).first()[0] == sum(s // 2 * 2 for s in range(4000))
+
+
 def test_trend_does_not_depend_on_the_date(spark):
     def slope(start, *points):
         rows = [(1, "arm", "wrist", 1, 1, Decimal(y), start + timedelta(microseconds=x)) for x, y in points]

@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+# Arrays over a slice take 8 bytes and more per byte of text. Small ones are quick to fill, and a Python worker
+# gives their memory back, which it mostly keeps after large ones.
+SLICE_BYTES = 512 << 10
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

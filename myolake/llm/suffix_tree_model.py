@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -173,9 +174,9 @@ def _run_counts(texts: DataFrame, words: DataFrame, longest: int, range_bits: in
     for length in range(2, longest + 1):
 
         def keys_of(tokens: Tokens, length=length) -> list[np.ndarray]:
-            # Fewer bits are enough for a filter, and less to exchange.
+            # Half of the bits still tell far more than the filter holds, and are less to exchange.
             keys = tokens.runs(length)[_candidates(tokens, length, filters[length - 1].value)]
-            return [keys >> np.uint64(24) << np.uint64(24)]
+            return [keys >> np.uint64(32) << np.uint64(32)]
 
         filters[length] = send(_filter(_count(texts, keys_of, range_bits, least)))
 
@@ -248,23 +249,29 @@ class Entries:
         return values, found
 
 
-def _answers(model: DataFrame, blocks: DataFrame, bits: np.ndarray, longest: int, range_bits: int) -> DataFrame:
-    """(block, keys, values): what the model holds of all words and contexts in a block of documents."""
-    sent = blocks.sparkSession.sparkContext.broadcast(bits)
+def _questions(texts: pa.Table, bits: np.ndarray, longest: int, range_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words and contexts in a block of documents in order, and where each range begins."""
+
+    def keys() -> Iterator[list[np.ndarray]]:
+        for batch in texts.to_batches():
+            for _, raw, offsets in text_slices(batch):
+                tokens = Tokens(raw, offsets)
+                wanted = [tokens.runs(length)[tokens.place >= length - 1] for length in range(2, longest + 1)]
+                wanted += [tokens.before(length)[tokens.place >= length] ^ np.uint64(CONTEXT) for length in range(1, longest)]
+                wanted = np.concatenate(wanted) if wanted else tokens.words[:0]
+                found = np.unique(np.append(tokens.words, wanted[_in_filter(bits, wanted)]))
+                yield [found, np.zeros(len(found), np.int8)]
+
+    (wanted, _), = _held_sums(keys(), all_at_once=True)
+    return wanted, np.searchsorted(wanted >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1, dtype=np.uint64))
+
+
+def _answers(model: DataFrame, blocks: DataFrame, sent: Broadcast, longest: int, range_bits: int) -> DataFrame:
+    """(block, range, places, values): what the model holds of a block's questions in each range, and
+    which of them these are, so that their keys need not be sent back."""
 
     def ask(table: pa.Table) -> pa.Table:
-        def keys() -> Iterator[list[np.ndarray]]:
-            for batch in table.to_batches():
-                for _, raw, offsets in text_slices(batch):
-                    tokens = Tokens(raw, offsets)
-                    wanted = [tokens.runs(length)[tokens.place >= length - 1] for length in range(2, longest + 1)]
-                    wanted += [tokens.before(length)[tokens.place >= length] ^ np.uint64(CONTEXT) for length in range(1, longest)]
-                    wanted = np.concatenate(wanted) if wanted else tokens.words[:0]
-                    found = np.unique(np.append(tokens.words, wanted[_in_filter(sent.value, wanted)]))
-                    yield [found, np.zeros(len(found), np.int8)]
-
-        (wanted, _), = _held_sums(keys(), all_at_once=True)
-        edges = np.searchsorted(wanted >> np.uint64(64 - range_bits), np.arange((1 << range_bits) + 1, dtype=np.uint64))
+        wanted, edges = _questions(table, sent.value, longest, range_bits)
         ranges = np.flatnonzero(np.diff(edges))
         return pa.table({
             "block": pa.array([table.column("block")[0].as_py()] * len(ranges), pa.int64()),
@@ -291,16 +298,17 @@ def _answers(model: DataFrame, blocks: DataFrame, bits: np.ndarray, longest: int
                 for i in range(a, b):
                     keys = unpacked_keys(batch.column("keys")[i].as_buffer())
                     values, found = known.find(keys)
-                    row = [packed_keys(keys[found]), packed(values[found])]
+                    row = [packed_keys(np.flatnonzero(found).astype(np.uint64)), packed(values[found])]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("block")[i : i + 1], *(pa.array([x], pa.binary()) for x in row)], ["block", "keys", "values"]
+                        [*(batch.column(c)[i : i + 1] for c in ("block", "range")), *(pa.array([x], pa.binary()) for x in row)],
+                        ["block", "range", "places", "values"],
                     )
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block long, range long, keys binary")
     part = F.shiftrightunsigned("key", 64 - range_bits).alias("range")
     both = model.select(part, "key", "value").unionByName(asked, allowMissingColumns=True)
     both = both.repartition(1 << range_bits, "range").sortWithinPartitions("range", F.col("block").isNotNull())
-    return both.mapInArrow(answer, "block long, keys binary, values binary")
+    return both.mapInArrow(answer, "block long, range long, places binary, values binary")
 
 
 def score_texts(
@@ -341,10 +349,16 @@ def score_texts(
 
     model = words.select("key", F.col("n").cast("double").alias("value"))
     model, bits = (model.union(tree), _filter(tree)) if tree else (model, np.zeros(1 << FILTER_BITS - 6, np.uint64))
+    sent = documents.sparkSession.sparkContext.broadcast(bits)
+
+    def entries(texts: pa.Table, answers: pa.Table) -> Entries:
+        asked, edges = _questions(texts, sent.value, longest, range_bits)
+        rows = zip(*(answers.column(c).to_pylist() for c in ("range", "places", "values")), strict=True)
+        parts = [(asked[edges[r] + unpacked_keys(places).astype(np.int64)], unpacked(values, "f8")) for r, places, values in rows]
+        return Entries(*(np.concatenate(x) for x in zip(*parts, strict=True))) if parts else Entries(np.zeros(0, np.uint64), np.zeros(0))
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = [(unpacked_keys(k), unpacked(v, "f8")) for k, v in zip(*(answers.column(c).to_pylist() for c in ("keys", "values")), strict=True)]
-        known = Entries(*(np.concatenate(x) for x in zip(*parts, strict=True))) if parts else Entries(np.zeros(0, np.uint64), np.zeros(0))
+        known = entries(texts, answers)
         out = []
         for batch in texts.to_batches():
             for rows, raw, offsets in text_slices(batch):
@@ -368,7 +382,7 @@ def score_texts(
     partitions = max(2 * count, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Dealt once: the plan uses the same exchange for the questions and for the scores.
     blocks = documents.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))).repartition(partitions, "block")
-    answers = _answers(model, blocks, bits, longest, range_bits)
+    answers = _answers(model, blocks, sent, longest, range_bits)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, learned_from boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -5,10 +5,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from myolake.llm import suffix_tree_model
+from myolake.llm import byte_kernels, suffix_tree_model
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -88,3 +90,19 @@ def test_nothing_to_learn_from(spark):
     rows = {r["doc_id"]: r for r in suffix_tree_model.score_texts(documents, F.lit(False)).collect()}
     assert rows[1]["n_tokens"] == 3 and rows[2]["n_tokens"] == 1 and rows[1]["n_known"] == rows[1]["score"] == 0
     assert suffix_tree_model.score_texts(documents.limit(0), F.lit(True)).count() == 0
+
+
+def test_questions_of_a_block_do_not_depend_on_its_order():
+    texts = [f"word{i % 7} word{i} Word{i % 3}" for i in range(500)] + ["", None]
+    bits = np.full(1 << suffix_tree_model.FILTER_BITS - 6, ~np.uint64(0))
+    keys, edges = suffix_tree_model._questions(pa.table({"text": texts}), bits, 3, 2)
+    other, same_edges = suffix_tree_model._questions(pa.table({"text": texts[::-1]}), bits, 3, 2)
+    assert keys.tolist() == other.tolist() == sorted(set(keys.tolist())) and edges.tolist() == same_edges.tolist()
+    assert edges[-1] == len(keys) > 500
+
+
+def test_texts_are_read_in_small_slices():
+    batch = pa.record_batch({"text": ["x" * 100_000] * 50 + ["y" * 3_000_000]})
+    sizes = [(len(rows), len(raw)) for rows, raw, _ in byte_kernels.text_slices(batch)]
+    assert sum(n for n, _ in sizes) == 51 and sum(size for _, size in sizes) == 8_000_000
+    assert all(size <= 600_000 or n == 1 for n, size in sizes)

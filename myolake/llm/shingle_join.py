@@ -200,7 +200,10 @@ def _shared_in_prefix(texts: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def _index_keys(candidates: DataFrame) -> DataFrame:
-    """(row_key, n_shingles, key) for the index: shingles, rarest first, just enough that partners share one."""
+    """(row_key, usual, key) for the index: shingles, rarest first, just enough that partners share one.
+
+    ``usual`` tells how many texts hold a text's shingles, on average over its size: of many near copies, the
+    ones that were changed least have the highest."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,11 +214,12 @@ def _index_keys(candidates: DataFrame) -> DataFrame:
             order = np.lexsort((shingle, count, text_of))
             place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             kept = place <= (sizes - _least_shared(n))[text_of]
+            usual = np.bincount(text_of, count, len(n)) / n
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row_key[text_of[kept]]), pa.array(n[text_of[kept]]), pa.array(shingle[order[kept]])], ["row_key", "n_shingles", "key"]
+                [pa.array(row_key[text_of[kept]]), pa.array(usual[text_of[kept]]), pa.array(shingle[order[kept]])], ["row_key", "usual", "key"]
             )
 
-    return candidates.mapInArrow(keys, "row_key long, n_shingles long, key long")
+    return candidates.mapInArrow(keys, "row_key long, usual double, key long")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -280,10 +284,13 @@ def linked_texts(texts: DataFrame, ranges: int) -> DataFrame:
     links, groups = None, None
     single = written(_index_keys(candidates), "index-keys")
     for turn in range(LEADER_ROUNDS):
-        # One comparison per text: with the leader, some text of another group under a key, that it shares
-        # most keys with. Each round has other leaders, so that a text that one leader missed meets another.
+        # One comparison per text: with the leader, a text of another group under a key, that it shares most
+        # keys with. The most usual text leads: copies that were changed in different places are often linked
+        # to the original alone. Only a random half can lead in a round, so that a text that one leader missed
+        # meets another.
         keys = _with_groups(single, groups)
-        leaders = keys.groupBy("key").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "row_key"), "group", "row_key")).alias("leader"))
+        in_turn = F.pmod(F.xxhash64(F.lit(turn), "row_key"), F.lit(2)) == 0
+        leaders = keys.groupBy("key").agg(F.max(F.struct(in_turn, "usual", "group", "row_key")).alias("leader"))
         met = keys.join(leaders, "key").where("leader.group <> group").groupBy("row_key", "leader.row_key").count()
         met = met.toDF("b", "a", "n").groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
         found = written(_verified(met.select("a", "b"), sets), "text-links")

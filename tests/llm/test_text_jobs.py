@@ -135,6 +135,30 @@ def test_groups_of_near_copies_match_all_pairs(spark):
     assert {tuple(r) for r in shingle_join.similar_documents(texts(spark, rows)).collect()} == expected
 
 
+def test_changed_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = [str(i) for i in range(3000)]
+    original = [rng.choice(vocabulary) for _ in range(200)]
+    rows = [(0, " ".join(original))]
+    for i in range(1, 200):
+        # Near enough to the original, but not to most other copies.
+        copy = list(original)
+        for _ in range(4):
+            copy[rng.randrange(200)] = rng.choice(vocabulary)
+        rows.append((i, " ".join(copy)))
+    pairs = []
+
+    def store(df, job):
+        stored = written(df, job)
+        if job == "class-pairs":
+            pairs.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(shingle_join, "written", store)
+    assert {r["component_id"] for r in shingle_join.similar_documents(texts(spark, rows)).collect()} == {0}
+    assert sum(pairs) <= len(rows)
+
+
 def test_benchmark_spans_are_found(spark):
     item = "one two three four five six seven eight nine ten eleven"
     rows = [(1, f"before {item.upper()} after"), (2, "one two three four"), (3, None), (4, "x short item, y"), (5, "")]

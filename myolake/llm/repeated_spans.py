@@ -237,7 +237,10 @@ def _count_spans(pieces: DataFrame) -> DataFrame:
         repeated = np.isin(hashes, repeats.column("hash").to_numpy())
         segment = np.repeat(np.arange(len(lengths)), lengths)
         at = ragged_positions(starts, lengths)
-        border = np.append(True, segment[1:] != segment[:-1])
+        # A stretch runs on through segments that follow each other in a text.
+        apart = (row_keys[1:] != row_keys[:-1]) | (starts[1:] != starts[:-1] + lengths[:-1])
+        border = np.zeros(len(at), bool)
+        border[(np.cumsum(lengths) - lengths)[np.append(True, apart)]] = True
         begins = repeated & (border | ~np.append(False, repeated[:-1]))
         ends_here = repeated & (np.append(border[1:], True) | ~np.append(repeated[1:], False))
         return pa.table({"row_key": row_keys[segment[begins]], "start": at[begins], "stop": at[ends_here] + 1})

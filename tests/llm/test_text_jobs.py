@@ -107,6 +107,20 @@ def test_common_passage_in_many_surroundings_is_not_compared_in_one_range(spark,
     assert max(sizes.values(), default=0) <= 400
 
 
+def test_common_line_gives_one_stretch_per_text(spark, monkeypatch):
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    line = "same line\n" * 30
+    rows = [(i, f"{letters(20)}{line}{letters(20)}") for i in range(200)]
+    counted = []
+    count = repeated_spans._count_spans
+    monkeypatch.setattr(repeated_spans, "SEGMENTS_PER_RANGE", 20)
+    monkeypatch.setattr(repeated_spans, "_count_spans", lambda pieces: counted.append(count(pieces)) or counted[-1])
+    found = repeated_spans.without_repeats(texts(spark, rows), 40, 8).collect()
+    assert len(found) == 200 and all(r["n_spans"] == 1 and r["n_removed"] >= len(line) for r in found)
+    assert sum(c.count() for c in counted) == 200
+
+
 def test_groups_of_near_copies_match_all_pairs(spark):
     rng = random.Random(2)
     vocabulary = [str(i) for i in range(300)]

@@ -3,7 +3,8 @@
 For a vector cut into segments, the means and deviations of the segments bound its inner product
 with another vector (Cauchy-Schwarz on what is left after taking out the means). Few long segments
 give a cheap, loose bound and many short ones a tight one; each level drops candidates that cannot
-reach the best k, and only survivors get their exact product.
+reach the best k, and only survivors get their exact product. Where a level drops few, as it does for
+vectors without any structure, the finer ones are left out.
 """
 
 from collections.abc import Iterator
@@ -66,6 +67,12 @@ def _features(x: np.ndarray, segments: int) -> np.ndarray:
     return np.stack(means + deviations, axis=1)
 
 
+def _whole_products(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Exact inner products of single pairs, in parts that bound the memory."""
+    parts = [slice(i, i + (1 << 16)) for i in range(0, len(rows), 1 << 16)]
+    return np.concatenate([np.zeros(0, np.int64), *(np.einsum("nd,nd->n", queries[rows[p]], vectors[cols[p]]) for p in parts)])
+
+
 def best_in_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +81,7 @@ def best_in_block(
     levels = [(_features(x, n), _features(y, n)) for n in SEGMENTS if n < x.shape[1]]
     # Room for rounding in the bounds.
     slack = 1e-9 * np.linalg.norm(x, axis=1)[:, None] * np.linalg.norm(y, axis=1).max() + 1e-6
-    out = []
+    out = [(np.zeros(0, np.int64),) * 3]
     for at in range(0, len(x), QUERIES_AT_ONCE):
         q = slice(at, at + QUERIES_AT_ONCE)
         left = np.arange(len(ids))  # candidates that are still possible for some of the queries
@@ -82,6 +89,7 @@ def best_in_block(
         for query_features, features in levels:
             if len(left) <= k:
                 break
+            before = np.count_nonzero(possible)
             bound = np.where(possible, query_features[q] @ features[left].T, -np.inf)
             # The k-th best score cannot fall below the least of any k exact ones.
             top = np.argpartition(-bound, k - 1)[:, :k]
@@ -90,18 +98,21 @@ def best_in_block(
             possible &= bound + slack[q] >= scores.min(axis=1, keepdims=True) - slack[q]
             some = possible.any(axis=0)
             left, possible = left[some], possible[:, some]
+            # Finer bounds cost nearly as much as products, so they must be likely to save many.
+            if 2 * np.count_nonzero(possible) > before:
+                break
+        # One matrix product scores all that is left. Only pairs that it cannot tell from the k best are scored
+        # again in whole numbers.
+        scores = np.where(possible, x[q] @ y[left].T, -np.inf)
+        if len(left) > k:
+            possible &= scores + slack[q] >= -np.partition(-scores, k - 1)[:, k - 1 : k] - slack[q]
         rows, cols = np.nonzero(possible)
         cols = left[cols]
-        for part in range(0, len(rows), 1 << 16):
-            r, c = rows[part : part + (1 << 16)], cols[part : part + (1 << 16)]
-            out.append((r + at, c, np.einsum("nd,nd->n", queries[r + at], vectors[c])))
-    if not out:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    q, c, score = (np.concatenate(x) for x in zip(*out, strict=True))
-    order = np.lexsort((ids[c], -score, q))
-    q, c, score = q[order], c[order], score[order]
-    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
-    return q[keep], c[keep], score[keep]
+        score = _whole_products(queries, vectors, rows + at, cols)
+        order = np.lexsort((ids[cols], -score, rows))
+        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        out.append((rows[order] + at, cols[order], score[order]))
+    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
 def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:

@@ -3,9 +3,11 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from myolake.llm.vector_search import nearest, whole_vectors
+from myolake.llm import vector_search
+from myolake.llm.vector_search import best_in_block, nearest, whole_vectors
 
 
 def test_search_with_odd_rows_runs_in_many_tasks(spark):
@@ -31,3 +33,16 @@ def test_search_with_odd_rows_runs_in_many_tasks(spark):
 def test_no_usable_vectors_give_no_rows(spark):
     vectors = whole_vectors(spark.createDataFrame([(0, None), (50, [])], "vec_id long, embedding array<double>"))
     assert nearest(vectors, vectors, 5).collect() == []
+
+
+def test_vectors_without_structure_are_not_scored_pair_by_pair(monkeypatch):
+    rng = np.random.default_rng(6)
+    ids, vectors = np.arange(2000), rng.integers(-150, 150, (2000, 64))
+    scored = []
+    products = vector_search._whole_products
+    monkeypatch.setattr(vector_search, "_whole_products", lambda *pairs: scored.append(len(pairs[2])) or products(*pairs))
+    query, found, score = best_in_block(ids[:100], vectors[:100], ids, vectors, 5)
+    for q in range(100):
+        best = sorted((-int(vectors[q] @ v), i) for i, v in enumerate(vectors) if i != q)[:5]
+        assert [(-s, i) for s, i in zip(score[query == q], found[query == q], strict=True)] == best
+    assert 500 <= sum(scored) < 1000
